@@ -85,16 +85,20 @@ def shop_traffic_today(events: DataFrame, as_of: datetime, tz: str, shop: str) -
     )
 
 
-def product_popularity(events: DataFrame, shop: str) -> DataFrame:
-    """UV and PV of identified views per app and item over all history, most visited first."""
-    return (
+def product_popularity(events: DataFrame, shop: str, ordered: bool = True) -> DataFrame:
+    """UV and PV of identified views per app and item over all history, most visited first.
+
+    ``ordered=False`` skips the global sort (a range shuffle) for consumers
+    that do not need the order, such as publishing to a store.
+    """
+    report = (
         identified_views(events)
         .groupBy("appName", "newsId")
         .agg(F.count_distinct("userId").alias("uv"), F.count(F.lit(1)).alias("pv"))
         .transform(lambda df: _tag(df, shopId=shop, statisType=STATIS_SHOP_PRODUCT))
         .select(*PRODUCT_COLUMNS)
-        .orderBy(F.desc("uv"), F.desc("pv"))
     )
+    return report.orderBy(F.desc("uv"), F.desc("pv")) if ordered else report
 
 
 def recent_visitors(events: DataFrame, shop: str, k: int = 100) -> DataFrame:
