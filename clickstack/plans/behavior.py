@@ -23,6 +23,7 @@ from clickstack.functions import predicates as P
 from clickstack.functions import timeframes as TF
 
 READ_CHANNEL = "readChannel"
+READ_HOUR = "readHour"
 STATIS_SHOP = "statisShop"
 STATIS_SHOP_PRODUCT = "statisShopProduct"
 STATIS_SHOP_VISITOR = "statisShopVisitor"
@@ -72,6 +73,28 @@ def read_channel_report(events: DataFrame, app: str, as_of: datetime, tz: str) -
     return channel_counts(in_day, app, F.lit(day)).orderBy("channel")
 
 
+def read_hour_report(events: DataFrame, app: str, as_of: datetime, tz: str) -> DataFrame:
+    """Yesterday's article views of one app per local hour of day, sorted by hour.
+
+    Same shape as the channel report; the two-digit hour (``'00'``-``'23'``)
+    takes the place of the channel.  Every view of an item counts, whatever
+    its channel or user.
+    """
+    day = TF.yesterday(as_of, tz)
+    start, end = TF.day_window(day, tz)
+    hour = F.lpad(F.hour(TF.local_wall_time("createTime", tz)).cast("string"), 2, "0")
+    return (
+        events.where(TF.in_range("createTime", start, end) & P.text_equals("appName", app) & P.is_view()
+                     & P.has_item())
+        .groupBy(hour.alias("channel"))
+        .agg(F.count(F.lit(1)).alias("readCount"))
+        .withColumn("analysisDate", F.lit(day))
+        .transform(lambda df: _tag(df, analysisType=READ_HOUR, appName=app))
+        .select(*READ_CHANNEL_COLUMNS)
+        .orderBy("channel")
+    )
+
+
 def shop_traffic_today(events: DataFrame, as_of: datetime, tz: str, shop: str) -> DataFrame:
     """UV and PV of identified views per app, from local midnight to the run instant."""
     today = TF.local_day(as_of, tz)

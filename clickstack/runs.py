@@ -58,6 +58,35 @@ def read_channel_report(spark: SparkSession, folder: str) -> DataFrame:
     return B.read_channel_report(_events(spark, folder), p.app, p.as_of, p.tz)
 
 
+def read_hour_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Yesterday's article views of one app per local hour of day."""
+    p = _params(spark)
+    return B.read_hour_report(_events(spark, folder), p.app, p.as_of, p.tz)
+
+
+def late_event_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late behaviour events are stored, per local event day."""
+    from clickstack.plans.quality import late_event_profile as profile
+
+    return profile(_events(spark, folder), _params(spark).tz)
+
+
+def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel report written as parameterised SQL over a named view of the events."""
+    from clickstack.plans.sql_views import channel_report_sql
+
+    p = _params(spark)
+    return channel_report_sql(spark, _events(spark, folder), p.app, p.as_of, p.tz)
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 person rows by id; the schema as read is ``df.schema``."""
+    from clickstack.sources.jdbc import preview as first_rows
+
+    _, rows = first_rows(tables.person(spark, folder).orderBy("person_id"), 20)
+    return rows
+
+
 def shop_traffic_today(spark: SparkSession, folder: str) -> DataFrame:
     """Unique visitors and page views per app, today up to the run instant."""
     p = _params(spark)

@@ -44,3 +44,12 @@ def test_lines_are_summed_per_order_before_the_join(spark, sf001):
     join_at = optimized.find("Join Inner")
     assert join_at >= 0
     assert "Aggregate [ordernumber" in optimized[join_at:]
+
+
+def test_sql_view_report_pushes_window_to_scan(spark, sf001, capsys):
+    from clickstack import runs
+
+    runs.sql_over_view(spark, sf001).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(createTime,2026-12-14 00:00:00.0)" in plan
+    assert "EqualTo(appName,reader-app)" in plan
