@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from clickstack.functions import timeframes as TF
 
@@ -52,3 +55,32 @@ def test_window_filter_pushed_to_scan(spark, sf001, capsys):
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(createTime,2026-12-01 00:00:00.0)" in plan
     assert "LessThan(createTime,2026-12-02 00:00:00.0)" in plan
+
+
+ZONES = ["UTC", "America/New_York", "Asia/Shanghai", "Europe/London", "Australia/Lord_Howe", "Asia/Kolkata"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(min_value=-10**9, max_value=4 * 10**9), min_size=1, max_size=50),
+       st.sampled_from(ZONES))
+def test_local_date_and_wall_time_match_zoneinfo(spark, seconds, zone):
+    from zoneinfo import ZoneInfo
+
+    instants = [datetime.fromtimestamp(s, tz=timezone.utc) for s in seconds]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp").select(
+        "t", TF.local_date("t", zone).alias("d"), TF.datetime_text("t", zone).alias("w"))
+    for row, instant in zip(sorted(df.collect(), key=lambda r: r.t), sorted(instants)):
+        local = instant.astimezone(ZoneInfo(zone))
+        assert row.d == local.date()
+        assert row.w == local.strftime("%Y-%m-%d %H:%M:%S")
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.dates(min_value=date(1990, 1, 1), max_value=date(2060, 12, 31)), st.sampled_from(ZONES))
+def test_day_window_bounds_are_local_midnights(day, zone):
+    from zoneinfo import ZoneInfo
+
+    start, end = TF.day_window(day, zone)
+    assert start.astimezone(ZoneInfo(zone)).date() == day
+    assert end.astimezone(ZoneInfo(zone)).date() == day + timedelta(days=1)
+    assert 22 * 3600 <= (end - start).total_seconds() <= 26 * 3600
