@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from clickstack.functions import timeframes as TF
 
+# Sums of DECIMAL(18,2) amounts, exact for up to 10^10 summed lines.
+TOTAL_AMOUNT_TYPE = "decimal(28,2)"
+
 
 def group_count(events: DataFrame, tz: str) -> DataFrame:
     """Events per local calendar day and reading channel (null day and null channel are groups)."""
@@ -26,10 +29,19 @@ def group_count_distinct(events: DataFrame) -> DataFrame:
     )
 
 
+def order_totals(lines: DataFrame) -> DataFrame:
+    """Quantity and exact amount per order number; null order numbers form a group.
+
+    Sums skip nulls, and a sum over only nulls stays null.
+    """
+    return lines.groupBy("ordernumber").agg(
+        F.sum("qty").alias("totalqty"),
+        F.sum("amount").cast(TOTAL_AMOUNT_TYPE).alias("totalamount"),
+    )
+
+
 def group_sum(lines: DataFrame) -> DataFrame:
     """Quantity and exact amount per order number."""
-    from clickstack.plans.sales import order_totals
-
     return order_totals(lines)
 
 

@@ -17,16 +17,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOTAL_AMOUNT_TYPE = "decimal(28,2)"
-LOCATION_SALES_COLUMNS = ["locationid", "totalqty", "totalamount"]
-
+from clickstack.functions.render import joined_line
+from clickstack.operators.aggregates import TOTAL_AMOUNT_TYPE, order_totals
 
-def order_totals(lines: DataFrame) -> DataFrame:
-    """Quantity and exact amount per order number; null order numbers form a group."""
-    return lines.groupBy("ordernumber").agg(
-        F.sum("qty").alias("totalqty"),
-        F.sum("amount").cast(TOTAL_AMOUNT_TYPE).alias("totalamount"),
-    )
+LOCATION_SALES_COLUMNS = ["locationid", "totalqty", "totalamount"]
 
 
 def location_sales(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -51,7 +45,5 @@ def large_order_lines(lines: DataFrame, threshold: Decimal | int | str = 3000) -
 
 def location_lines(sales: DataFrame, label: str | None = None) -> DataFrame:
     """``locationid totalqty totalamount [label]`` text lines; nulls print as ``null``."""
-    from clickstack.functions.render import joined_line
-
     columns = ["locationid", "totalqty", "totalamount"] + ([label] if label else [])
     return sales.select(joined_line(" ", *columns).alias("value"))

@@ -22,11 +22,12 @@ from clickstack.functions.text import parse_pair_line
 from clickstack.operators import aggregates, filters, joins, segmentation
 from clickstack.params import RunParams, parse_instant
 from clickstack.plans import behavior as B
-from clickstack.plans import sales, text
+from clickstack.functions.routing import route_partition
+from clickstack.plans import quality, sales, sql_views, text
 from clickstack.schemas import BEHAVIOR_COLUMNS, BEHAVIOR_SCHEMA, MESSAGE_SCHEMA, STORE_COLUMNS, TEXT_SCHEMA
 from clickstack.session import scratch_path, work_root
 from clickstack.sinks import files, snapshots
-from clickstack.sources import catalog, documents, tables
+from clickstack.sources import catalog, documents, jdbc, tables
 from clickstack.streaming import messages as M
 from clickstack.streaming import reports as SR
 
@@ -66,24 +67,18 @@ def read_hour_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_event_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late behaviour events are stored, per local event day."""
-    from clickstack.plans.quality import late_event_profile as profile
-
-    return profile(_events(spark, folder), _params(spark).tz)
+    return quality.late_event_profile(_events(spark, folder), _params(spark).tz)
 
 
 def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
     """The channel report written as parameterised SQL over a named view of the events."""
-    from clickstack.plans.sql_views import channel_report_sql
-
     p = _params(spark)
-    return channel_report_sql(spark, _events(spark, folder), p.app, p.as_of, p.tz)
+    return sql_views.channel_report_sql(spark, _events(spark, folder), p.app, p.as_of, p.tz)
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 person rows by id; the schema as read is ``df.schema``."""
-    from clickstack.sources.jdbc import preview as first_rows
-
-    _, rows = first_rows(tables.person(spark, folder).orderBy("person_id"), 20)
+    _, rows = jdbc.preview(tables.person(spark, folder).orderBy("person_id"), 20)
     return rows
 
 
@@ -394,8 +389,6 @@ def access_log_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_by_key_suffix(spark: SparkSession, folder: str) -> DataFrame:
     """Each access hit's partition by the number after its address's last dot."""
-    from clickstack.functions.routing import route_partition
-
     n = _params(spark).partitions
     hits = tables.access_hits(spark, folder)
     M.check_routes(hits, n)
