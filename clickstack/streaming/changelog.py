@@ -9,6 +9,13 @@ value of each group is its row from the latest batch, which
 :func:`current_values` picks with a grouped ``max_by`` (partial aggregation,
 no window over the whole log).
 
+A long-running stream's log grows with every micro-batch.
+:func:`compact_changes` writes the current values up to the newest batch as
+one dataset under ``_compacted/upto=<id>``; later reads start from the newest
+complete compaction and read only the batches after it (a partition filter on
+``batch``), so reading stays proportional to recent changes.  Nothing is
+deleted: superseded batches are simply not read any more.
+
 Record streams without aggregation use :func:`append_new_records`: it keeps
 only records whose key is not in the output yet, looking up existing keys
 only within the offset range of the micro-batch, and appends them.
@@ -35,16 +42,57 @@ def write_changes(out_path: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+COMPACTED = "_compacted"
+
+
+def _with_batch(schema) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+
+
+def _latest_compaction(spark: SparkSession, out_path: str) -> int | None:
+    folder = f"{out_path.rstrip('/')}/{COMPACTED}"
+    done = [
+        int(name.split("=", 1)[1])
+        for name in paths.list_children(spark, folder)
+        if name.startswith("upto=") and paths.is_complete(spark, f"{folder}/{name}")
+    ]
+    return max(done) if done else None
+
+
+def _log_rows(spark: SparkSession, out_path: str, schema) -> DataFrame:
+    """Compacted values plus the changes written after the compaction, each with its batch id."""
+    log = spark.read.schema(_with_batch(schema)).parquet(out_path)
+    upto = _latest_compaction(spark, out_path)
+    if upto is None:
+        return log
+    base = spark.read.schema(_with_batch(schema)).parquet(f"{out_path.rstrip('/')}/{COMPACTED}/upto={upto}")
+    return base.unionByName(log.where(F.col(BATCH) > F.lit(upto)))
+
+
+def _latest(log: DataFrame, schema, keys: Sequence[str]) -> DataFrame:
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col(BATCH)), F.col(BATCH)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col(f"_v.{BATCH}").alias(BATCH))
+
+
 def current_values(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) -> DataFrame:
     """The latest value of every group in a change log written by :func:`write_changes`."""
-    values = [f.name for f in schema.fields if f.name not in keys]
     if not paths.exists(spark, out_path):
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(out_path)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(
-        *[f.name for f in schema.fields]
-    )
+    return _latest(_log_rows(spark, out_path, schema), schema, keys).select(*[f.name for f in schema.fields])
+
+
+def compact_changes(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) -> int | None:
+    """Writes the current values up to the newest batch as a compaction; returns that batch id."""
+    if not paths.exists(spark, out_path):
+        return None
+    log = _log_rows(spark, out_path, schema)
+    newest = log.agg(F.max(BATCH)).first()[0]
+    if newest is None or newest == _latest_compaction(spark, out_path):
+        return newest
+    current = _latest(log.where(F.col(BATCH) <= F.lit(newest)), schema, keys)
+    current.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{COMPACTED}/upto={newest}")
+    return newest
 
 
 def run_to_end(stream_writer, checkpoint: str) -> StreamingQuery:

@@ -46,7 +46,7 @@ def _run(agg: DataFrame, out: str, checkpoint: str) -> None:
 
 # --- per-user view counts (state of the exact UV reports) ---------------------------------------
 
-_PRODUCT_STATE = T.StructType(
+PRODUCT_STATE = T.StructType(
     [
         T.StructField("appName", T.StringType()),
         T.StructField("newsId", T.StringType()),
@@ -55,7 +55,7 @@ _PRODUCT_STATE = T.StructType(
     ]
 )
 
-_DAILY_STATE = T.StructType(
+DAILY_STATE = T.StructType(
     [
         T.StructField("appName", T.StringType()),
         T.StructField("statisDate", T.DateType()),
@@ -64,7 +64,7 @@ _DAILY_STATE = T.StructType(
     ]
 )
 
-_VISITOR_STATE = T.StructType(
+VISITOR_STATE = T.StructType(
     [
         T.StructField("appName", T.StringType()),
         T.StructField("userId", T.StringType()),
@@ -72,7 +72,7 @@ _VISITOR_STATE = T.StructType(
     ]
 )
 
-_CHANNEL_STATE = T.StructType(
+CHANNEL_STATE = T.StructType(
     [
         T.StructField("analysisDate", T.DateType()),
         T.StructField("channel", T.StringType()),
@@ -80,7 +80,7 @@ _CHANNEL_STATE = T.StructType(
     ]
 )
 
-_WORD_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+WORD_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
 def update_product_views(events: DataFrame, out: str, checkpoint: str) -> None:
@@ -89,7 +89,7 @@ def update_product_views(events: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def product_popularity_view(spark: SparkSession, out: str, shop: str) -> DataFrame:
-    state = current_values(spark, out, _PRODUCT_STATE, ["appName", "newsId", "userId"])
+    state = current_values(spark, out, PRODUCT_STATE, ["appName", "newsId", "userId"])
     return (
         state.groupBy("appName", "newsId")
         .agg(F.count(F.lit(1)).alias("uv"), F.sum("views").alias("pv"))
@@ -107,7 +107,7 @@ def update_daily_views(events: DataFrame, tz: str, out: str, checkpoint: str) ->
 
 
 def daily_traffic_view(spark: SparkSession, out: str, shop: str) -> DataFrame:
-    state = current_values(spark, out, _DAILY_STATE, ["appName", "statisDate", "userId"])
+    state = current_values(spark, out, DAILY_STATE, ["appName", "statisDate", "userId"])
     return (
         state.groupBy("appName", "statisDate")
         .agg(F.count(F.lit(1)).alias("uv"), F.sum("views").alias("pv"))
@@ -122,7 +122,7 @@ def update_latest_visits(events: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def recent_visitors_view(spark: SparkSession, out: str, shop: str, k: int = 100) -> DataFrame:
-    state = current_values(spark, out, _VISITOR_STATE, ["appName", "userId"])
+    state = current_values(spark, out, VISITOR_STATE, ["appName", "userId"])
     return B.top_visitors(state, shop, k)
 
 
@@ -135,7 +135,7 @@ def update_channel_counts(events: DataFrame, app: str, tz: str, out: str, checkp
 
 
 def channel_counts_view(spark: SparkSession, out: str, app: str) -> DataFrame:
-    state = current_values(spark, out, _CHANNEL_STATE, ["analysisDate", "channel"])
+    state = current_values(spark, out, CHANNEL_STATE, ["analysisDate", "channel"])
     return state.withColumns({"analysisType": F.lit(B.READ_CHANNEL), "appName": F.lit(app)}).select(
         *B.READ_CHANNEL_COLUMNS
     )
@@ -147,4 +147,4 @@ def update_word_counts(lines: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def word_counts_view(spark: SparkSession, out: str) -> DataFrame:
-    return current_values(spark, out, _WORD_STATE, ["word"])
+    return current_values(spark, out, WORD_STATE, ["word"])
