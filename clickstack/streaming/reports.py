@@ -8,6 +8,10 @@ group and sums their views when it is read.  There is no watermark, because
 events that arrive days late must still count toward their own day; the state
 therefore holds one entry per group (per group and user for UV reports).
 A RocksDB state store provider keeps such state off the JVM heap.
+
+The ``*_STATE`` schemas describe each stream's change log (see
+:mod:`clickstack.streaming.changelog`); the ``*_view`` functions read the
+current values from it, and ``compact_changes`` keeps those reads short.
 """
 
 from __future__ import annotations
