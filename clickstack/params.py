@@ -16,6 +16,8 @@ setting                           meaning                      default
 ``spark.clickstack.shop``         shop label of shop reports   ``1001``
 ``spark.clickstack.days``         days of a backfill           ``7``
 ``spark.clickstack.partitions``   partitions of a topic        ``3``
+``spark.clickstack.stores``       report store path(s)         none (publishing jobs)
+``spark.clickstack.snapshots``    snapshot base folder         below the work folder
 ================================  ===========================  ==========================
 """
 

@@ -23,7 +23,7 @@ from clickstack.operators import aggregates, filters, joins, segmentation
 from clickstack.params import RunParams, parse_instant
 from clickstack.plans import behavior as B
 from clickstack.functions.routing import route_partition
-from clickstack.plans import quality, sales, sql_views, text
+from clickstack.plans import jobs, quality, sales, sql_views, text
 from clickstack.schemas import BEHAVIOR_COLUMNS, BEHAVIOR_SCHEMA, MESSAGE_SCHEMA, STORE_COLUMNS, TEXT_SCHEMA
 from clickstack.session import scratch_path, work_root
 from clickstack.sinks import files, snapshots
@@ -352,6 +352,39 @@ def find_matching(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# --- publishing to report stores -----------------------------------------------------------------
+
+
+def _stores(spark: SparkSession) -> list[str]:
+    value = spark.conf.get("spark.clickstack.stores", "")
+    stores = [p.strip() for p in value.split(",") if p.strip()]
+    if not stores:
+        raise ValueError("set spark.clickstack.stores to the report store path(s), comma-separated")
+    return stores
+
+
+def publish_daily_channel_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily job: snapshot yesterday's raw documents and replace the day's channel slice in the first store."""
+    snapshot_base = spark.conf.get("spark.clickstack.snapshots", f"{work_root(spark)}/snapshots/documents")
+    return jobs.daily_channel_job(spark, tables.behavior_docs(spark, folder), _stores(spark)[0], snapshot_base,
+                                  _params(spark))
+
+
+def publish_shop_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard job: shop traffic, product popularity and recent visitors replaced in every store."""
+    return jobs.shop_dashboard_job(spark, _events(spark, folder), _stores(spark), _params(spark))
+
+
+def publish_channel_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute the channel report for the last N days and replace those days in the first store."""
+    return jobs.channel_report_backfill(spark, _events(spark, folder), _stores(spark)[0], _params(spark))
+
+
+def delete_yesterday_channel_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and delete yesterday's channel-report rows of one app in the first store."""
+    return jobs.delete_channel_results(spark, _stores(spark)[0], _params(spark))
+
+
 # --- messages -----------------------------------------------------------------------------------
 
 
