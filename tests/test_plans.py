@@ -53,3 +53,17 @@ def test_sql_view_report_pushes_window_to_scan(spark, sf001, capsys):
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(createTime,2026-12-14 00:00:00.0)" in plan
     assert "EqualTo(appName,reader-app)" in plan
+
+
+def test_distinct_users_shuffle_on_group_and_user_first(spark, sf001):
+    import re
+
+    from clickstack import runs
+
+    plan = _plan(runs.product_popularity(spark, sf001))
+    exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    keys = [[k.split("#")[0].strip() for k in e.split(",")[:-1]] for e in exchanges]
+    assert ["appName", "newsId", "userId"] in keys
+    assert ["appName", "newsId"] in keys
+    assert keys.index(["appName", "newsId", "userId"]) > keys.index(["appName", "newsId"])
+    assert "partial_count(distinct userId" in plan
