@@ -72,7 +72,12 @@ def test_doc_scan_coerced(spark, sf0001):
     assert got == expected
 
 
-def test_daily_channel_job(spark, sf001):
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root) -> str:
+    return str(data_root / request.param)
+
+
+def test_daily_channel_job(spark, folder):
     from clickstack.plans import jobs
     from clickstack.sinks import store
     from clickstack.sources import tables
@@ -81,7 +86,7 @@ def test_daily_channel_job(spark, sf001):
     day_start = datetime(2026, 12, 14, tzinfo=UTC)
     counts: dict[str, int] = {}
     seen = set()
-    for row in _rows(sf001, "behavior_docs"):
+    for row in _rows(folder, "behavior_docs"):
         if row["_id"] in seen:
             continue
         fields, bad = decode(row["doc"])
@@ -93,23 +98,23 @@ def test_daily_channel_job(spark, sf001):
                 and fields["readFrom"] in {"0", "1", "2", "3", "4", "5"}):
             counts[fields["readFrom"]] = counts.get(fields["readFrom"], 0) + 1
     root = tempfile.mkdtemp(prefix="daily-test-")
-    store.create_store(spark, tables.behavior_statistics(spark, sf001), f"{root}/store")
+    store.create_store(spark, tables.behavior_statistics(spark, folder), f"{root}/store")
     for _ in range(2):
-        out = jobs.daily_channel_job(spark, tables.behavior_docs(spark, sf001), f"{root}/store", f"{root}/snap",
+        out = jobs.daily_channel_job(spark, tables.behavior_docs(spark, folder), f"{root}/store", f"{root}/snap",
                                      params)
         rows = out.collect()
         assert [(r.channel, r.readCount) for r in rows] == sorted(counts.items())
     others = [r for r in store.read_store(spark, f"{root}/store").collect()
               if not (r.appName == "reader-app" and r.analysisType == "readChannel"
                       and str(r.analysisDate) == "2026-12-14")]
-    assert len(others) == sum(1 for r in _rows(sf001, "behavior_statistics")
+    assert len(others) == sum(1 for r in _rows(folder, "behavior_statistics")
                               if not (r["appName"] == "reader-app" and r["analysisType"] == "readChannel"
                                       and str(r["analysisDate"]) == "2026-12-14"))
 
 
-def test_epoch_millis(spark, sf001):
-    got = {r["_id"]: r for r in runs.epoch_millis(spark, sf001).collect()}
-    for row in _rows(sf001, "user_behaviors"):
+def test_epoch_millis(spark, folder):
+    got = {r["_id"]: r for r in runs.epoch_millis(spark, folder).collect()}
+    for row in _rows(folder, "user_behaviors"):
         r = got[row["_id"]]
         insert = EPOCH + timedelta(seconds=int(row["_id"][:8], 16))
         assert r.insertTime == _naive(insert)
@@ -133,22 +138,22 @@ def _records(folder):
     return out
 
 
-def test_render_records(spark, sf001):
+def test_render_records(spark, folder):
     expected = {}
-    for (topic, part, off), row in _records(sf001).items():
+    for (topic, part, off), row in _records(folder).items():
         key = _utf8(row["key"])
         value = _utf8(row["value"])
         expected[(topic, part, off)] = (f"key={'null' if key is None else key},offset={off},partition={part},"
                                         f"topic1={topic},value={'null' if value is None else value}")
-    got = {(r.topic, r.partition, r.offset): r.line for r in runs.render_records(spark, sf001).collect()}
+    got = {(r.topic, r.partition, r.offset): r.line for r in runs.render_records(spark, folder).collect()}
     assert got == expected
 
 
-def test_subscribe_and_consume(spark, sf001):
-    records = _records(sf001)
-    sub = {(r.topic, r.partition, r.offset): (r.key, r.value) for r in runs.subscribe_decode(spark, sf001).collect()}
+def test_subscribe_and_consume(spark, folder):
+    records = _records(folder)
+    sub = {(r.topic, r.partition, r.offset): (r.key, r.value) for r in runs.subscribe_decode(spark, folder).collect()}
     assert sub == {k: (_utf8(v["key"]), _utf8(v["value"])) for k, v in records.items()}
-    con = runs.consume_topic(spark, sf001).collect()
+    con = runs.consume_topic(spark, folder).collect()
     access = {k: v for k, v in records.items() if k[0] == "access-log"}
     assert len(con) == len(access)
     for r in con:
@@ -177,9 +182,9 @@ def _parse_access(value: bytes | None):
     return t, fields[1], fields[2]
 
 
-def test_access_log_decode(spark, sf001):
-    access = {k: v for k, v in _records(sf001).items() if k[0] == "access-log"}
-    got = {(r.partition, r.offset): r for r in runs.access_log_decode(spark, sf001).collect()}
+def test_access_log_decode(spark, folder):
+    access = {k: v for k, v in _records(folder).items() if k[0] == "access-log"}
+    got = {(r.partition, r.offset): r for r in runs.access_log_decode(spark, folder).collect()}
     assert len(got) == len(access)
     invalid = 0
     for (_, part, off), row in access.items():
@@ -194,9 +199,9 @@ def test_access_log_decode(spark, sf001):
     assert invalid > 0
 
 
-def test_row_to_document(spark, sf001):
-    report = {r.channel: r for r in runs.read_channel_report(spark, sf001).collect()}
-    docs = runs.row_to_document(spark, sf001).collect()
+def test_row_to_document(spark, folder):
+    report = {r.channel: r for r in runs.read_channel_report(spark, folder).collect()}
+    docs = runs.row_to_document(spark, folder).collect()
     assert len(docs) == len(report)
     for d in docs:
         parsed = json.loads(d.doc)
