@@ -30,6 +30,7 @@ from clickstack.sinks import files, snapshots
 from clickstack.sources import catalog, documents, jdbc, tables
 from clickstack.streaming import messages as M
 from clickstack.streaming import reports as SR
+from clickstack.streaming.changelog import summed_values
 
 DEFAULT_WINDOW_START = "2026-12-01T00:00:00Z"
 DEFAULT_WINDOW_END = "2026-12-02T00:00:00Z"
@@ -420,6 +421,14 @@ def access_log_decode(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("partition", "offset", "key", "accessTime", "site", "clientIP", "valid")
 
 
+def streaming_access_log_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per client address and local hour, kept from the access-log topic as it arrives."""
+    counts = scratch_path(spark, "hourly-hits")
+    M.access_hits_by_hour(_landed_messages(spark, folder), _params(spark).tz, scratch_path(spark, "hourly-records"),
+                          counts, scratch_path(spark, "hourly-checkpoint"))
+    return summed_values(spark, counts, M.HOURLY_HITS_SCHEMA, M.HOURLY_HITS_KEYS)
+
+
 def route_by_key_suffix(spark: SparkSession, folder: str) -> DataFrame:
     """Each access hit's partition by the number after its address's last dot."""
     n = _params(spark).partitions

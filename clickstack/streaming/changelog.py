@@ -82,6 +82,17 @@ def current_values(spark: SparkSession, out_path: str, schema, keys: Sequence[st
     return _latest(_log_rows(spark, out_path, schema), schema, keys).select(*[f.name for f in schema.fields])
 
 
+def summed_values(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) -> DataFrame:
+    """Totals per group of a log whose batches hold increments (each batch written once per batch id)."""
+    if not paths.exists(spark, out_path):
+        return spark.createDataFrame([], schema)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    log = spark.read.schema(_with_batch(schema)).parquet(out_path)
+    return log.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values]).select(
+        *[f.name for f in schema.fields]
+    )
+
+
 def compact_changes(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) -> int | None:
     """Writes the current values up to the newest batch as a compaction; returns that batch id."""
     if not paths.exists(spark, out_path):

@@ -233,3 +233,18 @@ def test_approx_within_bounds_on_tables(spark, sf001, name):
         d, pv = exact_uv[(r[0], r[1])]
         assert r.pv == pv
         assert r.uv >= 1 and abs(r.uv - d) <= max(2, 0.1 * d)
+
+
+def test_streaming_access_log_hits(spark, folder):
+    expected: dict[tuple, int] = {}
+    for (topic, _, _), row in _records(folder).items():
+        if topic != "access-log":
+            continue
+        parsed = _parse_access(row["value"])
+        if parsed is None:
+            continue
+        t, _, ip = parsed
+        key = (t.date(), t.hour, ip)
+        expected[key] = expected.get(key, 0) + 1
+    got = {(r.accessDate, r.hour, r.clientIP): r.hits for r in runs.streaming_access_log_hits(spark, folder).collect()}
+    assert got == expected
