@@ -371,6 +371,13 @@ def publish_daily_channel_report(spark: SparkSession, folder: str) -> DataFrame:
                                   _params(spark))
 
 
+def publish_document_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily channel job for the last N days from raw documents, one snapshot per day, into the first store."""
+    snapshot_base = spark.conf.get("spark.clickstack.snapshots", f"{work_root(spark)}/snapshots/documents")
+    return jobs.document_channel_backfill(spark, tables.behavior_docs(spark, folder), _stores(spark)[0],
+                                          snapshot_base, _params(spark))
+
+
 def publish_shop_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard job: shop traffic, product popularity and recent visitors replaced in every store."""
     return jobs.shop_dashboard_job(spark, _events(spark, folder), _stores(spark), _params(spark))

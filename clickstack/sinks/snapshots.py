@@ -46,3 +46,12 @@ def read_through(
         spark.catalog.refreshByPath(path)
         return spark.read.schema(schema).parquet(path)
     return spark.read.parquet(path)
+
+
+def read_snapshots(spark: SparkSession, base: str, windows: list[tuple[datetime, datetime]]) -> DataFrame:
+    """Rows of existing, complete snapshots of several windows, read as one dataset."""
+    folders = [snapshot_path(base, start, end) for start, end in windows]
+    missing = [p for p in folders if not paths.is_complete(spark, p)]
+    if missing:
+        raise FileNotFoundError(f"no complete snapshot at {missing[0]}")
+    return spark.read.parquet(*folders)

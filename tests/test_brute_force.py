@@ -248,3 +248,35 @@ def test_streaming_access_log_hits(spark, folder):
         expected[key] = expected.get(key, 0) + 1
     got = {(r.accessDate, r.hour, r.clientIP): r.hits for r in runs.streaming_access_log_hits(spark, folder).collect()}
     assert got == expected
+
+
+def test_document_channel_backfill(spark, folder):
+    from clickstack.plans import jobs
+    from clickstack.sinks import store
+    from clickstack.sources import tables
+
+    params = RunParams.from_session(spark)
+    first = datetime(2026, 12, 8, tzinfo=UTC)
+    counts: dict[tuple, int] = {}
+    seen = set()
+    for row in _rows(folder, "behavior_docs"):
+        if row["_id"] in seen:
+            continue
+        seen.add(row["_id"])
+        fields, bad = decode(row["doc"])
+        t = fields["createTime"]
+        if bad or t is None or not (first <= t < first + timedelta(days=7)):
+            continue
+        if (fields["appName"] == "reader-app" and fields["eventType"] == "1" and fields["newsId"] is not None
+                and fields["readFrom"] in {"0", "1", "2", "3", "4", "5"}):
+            key = (str(t.date()), fields["readFrom"])
+            counts[key] = counts.get(key, 0) + 1
+    root = tempfile.mkdtemp(prefix="doc-backfill-test-")
+    store.create_store(spark, tables.behavior_statistics(spark, folder), f"{root}/store")
+    docs = tables.behavior_docs(spark, folder)
+    # A snapshot left by an earlier daily run is reused, not rebuilt.
+    jobs.daily_channel_job(spark, docs, f"{root}/store", f"{root}/snap", params)
+    for _ in range(2):
+        out = jobs.document_channel_backfill(spark, docs, f"{root}/store", f"{root}/snap", params)
+        assert [(str(r.analysisDate), r.channel, r.readCount) for r in out.collect()] == [
+            (d, c, n) for (d, c), n in sorted(counts.items())]
