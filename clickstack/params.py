@@ -7,18 +7,19 @@ report of the run, and the slices it replaces, agree on "today" and
 The table-folder entry points (:mod:`clickstack.runs`) take their parameters
 from session settings, falling back to the defaults below:
 
-================================  ===========================  ==========================
-setting                           meaning                      default
-================================  ===========================  ==========================
-``spark.clickstack.asOf``         run instant, ISO-8601        ``2026-12-15T12:00:00Z``
-``spark.clickstack.timeZone``     zone of calendar days        ``UTC``
-``spark.clickstack.app``          app of the channel report    ``reader-app``
-``spark.clickstack.shop``         shop label of shop reports   ``1001``
-``spark.clickstack.days``         days of a backfill           ``7``
-``spark.clickstack.partitions``   partitions of a topic        ``3``
-``spark.clickstack.stores``       report store path(s)         none (publishing jobs)
-``spark.clickstack.snapshots``    snapshot base folder         below the work folder
-================================  ===========================  ==========================
+==================================  ==========================  ========================
+setting                             meaning                     default
+==================================  ==========================  ========================
+``spark.clickstack.asOf``           run instant, ISO-8601       ``2026-12-15T12:00:00Z``
+``spark.clickstack.timeZone``       zone of calendar days       ``UTC``
+``spark.clickstack.app``            app of the channel report   ``reader-app``
+``spark.clickstack.shop``           shop label of shop reports  ``1001``
+``spark.clickstack.days``           days of a backfill          ``7``
+``spark.clickstack.partitions``     partitions of a topic       ``3``
+``spark.clickstack.stores``         report store path(s)        none (publishing jobs)
+``spark.clickstack.snapshots``      snapshot base folder        below the work folder
+``spark.clickstack.kafka.servers``  Kafka brokers for messages  none (landed files)
+==================================  ==========================  ========================
 """
 
 from __future__ import annotations

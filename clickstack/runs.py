@@ -396,10 +396,34 @@ def delete_yesterday_channel_report(spark: SparkSession, folder: str) -> DataFra
 # --- messages -----------------------------------------------------------------------------------
 
 
-def _landed_messages(spark: SparkSession, folder: str) -> DataFrame:
+KAFKA_SERVERS = "spark.clickstack.kafka.servers"
+
+
+def _kafka_servers(spark: SparkSession) -> str | None:
+    return spark.conf.get(KAFKA_SERVERS, None) or None
+
+
+def _landed_messages(spark: SparkSession, folder: str, topics: list[str] | None = None) -> DataFrame:
+    """Broker records: from Kafka when ``spark.clickstack.kafka.servers`` is set, else the landed table."""
+    servers = _kafka_servers(spark)
+    if servers:
+        options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics or ["access-log", "pings"]),
+                   "startingOffsets": "earliest"}
+        return M.message_stream(spark, "kafka", options)
     return tables.stream_table(spark, folder, "messages", MESSAGE_SCHEMA)
 
 
+def _send(spark: SparkSession, messages: DataFrame, name: str) -> DataFrame:
+    """Publishes to Kafka when configured; otherwise lands the messages as files and returns them."""
+    servers = _kafka_servers(spark)
+    if servers:
+        M.publish(messages, "kafka", {"kafka.bootstrap.servers": servers})
+        return messages
+    out = scratch_path(spark, name)
+    M.publish(messages, "parquet", {"path": out})
+    return spark.read.parquet(out).select(*messages.columns)
+
+
 def render_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed record rendered as one text line."""
     return M.render_records(tables.messages(spark, folder))
@@ -416,14 +440,15 @@ def consume_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The access-log topic consumed as a stream, one rendered line per record."""
     topic = spark.conf.get("spark.clickstack.topic", "access-log")
     out, lines = scratch_path(spark, "consume-out"), scratch_path(spark, "consume-lines")
-    M.consume_topic(_landed_messages(spark, folder), topic, out, lines, scratch_path(spark, "consume-checkpoint"))
+    M.consume_topic(_landed_messages(spark, folder, [topic]), topic, out, lines,
+                    scratch_path(spark, "consume-checkpoint"))
     return spark.read.parquet(out).select("partition", "offset", "key", "value", "line")
 
 
 def access_log_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The access-log topic consumed into typed, validity-flagged access records."""
     out = scratch_path(spark, "access-records")
-    M.access_log_decode(_landed_messages(spark, folder), _params(spark).tz, out,
+    M.access_log_decode(_landed_messages(spark, folder, ["access-log"]), _params(spark).tz, out,
                         scratch_path(spark, "access-checkpoint"))
     return spark.read.parquet(out).select("partition", "offset", "key", "accessTime", "site", "clientIP", "valid")
 
@@ -431,8 +456,8 @@ def access_log_decode(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_access_log_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Hits per client address and local hour, kept from the access-log topic as it arrives."""
     counts = scratch_path(spark, "hourly-hits")
-    M.access_hits_by_hour(_landed_messages(spark, folder), _params(spark).tz, scratch_path(spark, "hourly-records"),
-                          counts, scratch_path(spark, "hourly-checkpoint"))
+    M.access_hits_by_hour(_landed_messages(spark, folder, ["access-log"]), _params(spark).tz,
+                          scratch_path(spark, "hourly-records"), counts, scratch_path(spark, "hourly-checkpoint"))
     return summed_values(spark, counts, M.HOURLY_HITS_SCHEMA, M.HOURLY_HITS_KEYS)
 
 
@@ -449,17 +474,13 @@ def publish_access_log(spark: SparkSession, folder: str) -> DataFrame:
     p = _params(spark)
     hits = tables.access_hits(spark, folder)
     M.check_routes(hits, p.partitions)
-    out = scratch_path(spark, "topic-access-log")
-    M.publish(M.access_log_messages(hits, "access-log", p.partitions, p.tz), "parquet", {"path": out})
-    return spark.read.parquet(out).select("key", "value", "topic", "partition")
+    return _send(spark, M.access_log_messages(hits, "access-log", p.partitions, p.tz), "topic-access-log")
 
 
 def publish_pings(spark: SparkSession, folder: str) -> DataFrame:
     """One unkeyed ping message per access hit; returns the messages as sent."""
-    out = scratch_path(spark, "topic-pings")
-    M.publish(M.ping_messages(tables.access_hits(spark, folder), "pings", _params(spark).tz), "parquet",
-              {"path": out})
-    return spark.read.parquet(out).select("key", "value", "topic")
+    return _send(spark, M.ping_messages(tables.access_hits(spark, folder), "pings", _params(spark).tz),
+                 "topic-pings")
 
 
 # --- continuously updated reports ---------------------------------------------------------------
