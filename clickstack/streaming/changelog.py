@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,27 +83,35 @@ def current_values(spark: SparkSession, out_path: str, schema, keys: Sequence[st
     return _latest(_log_rows(spark, out_path, schema), schema, keys).select(*[f.name for f in schema.fields])
 
 
+def _sums(log: DataFrame, schema, keys: Sequence[str]) -> DataFrame:
+    values = [f.name for f in schema.fields if f.name not in keys]
+    return log.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values], F.max(BATCH).alias(BATCH))
+
+
 def summed_values(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) -> DataFrame:
     """Totals per group of a log whose batches hold increments (each batch written once per batch id)."""
     if not paths.exists(spark, out_path):
         return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    log = spark.read.schema(_with_batch(schema)).parquet(out_path)
-    return log.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values]).select(
-        *[f.name for f in schema.fields]
-    )
+    return _sums(_log_rows(spark, out_path, schema), schema, keys).select(*[f.name for f in schema.fields])
+
 
+def compact_changes(spark: SparkSession, out_path: str, schema, keys: Sequence[str],
+                    summed: bool = False) -> int | None:
+    """Writes the current values (or, with ``summed``, the totals) up to the newest batch as a compaction.
 
-def compact_changes(spark: SparkSession, out_path: str, schema, keys: Sequence[str]) -> int | None:
-    """Writes the current values up to the newest batch as a compaction; returns that batch id."""
+    Returns the newest batch id folded in.
+    """
     if not paths.exists(spark, out_path):
         return None
     log = _log_rows(spark, out_path, schema)
     newest = log.agg(F.max(BATCH)).first()[0]
     if newest is None or newest == _latest_compaction(spark, out_path):
         return newest
-    current = _latest(log.where(F.col(BATCH) <= F.lit(newest)), schema, keys)
-    current.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{COMPACTED}/upto={newest}")
+    upto = log.where(F.col(BATCH) <= F.lit(newest))
+    current = _sums(upto, schema, keys) if summed else _latest(upto, schema, keys)
+    current.withColumn(BATCH, F.lit(newest).cast("long")).write.mode("overwrite").parquet(
+        f"{out_path.rstrip('/')}/{COMPACTED}/upto={newest}"
+    )
     return newest
 
 
@@ -128,6 +137,13 @@ def append_new_records(out_path: str, keys: Sequence[str], partition_key: Sequen
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(list(keys)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _append_fresh(spark, fresh)
+        finally:
+            fresh.unpersist()
+
+    def _append_fresh(spark: SparkSession, fresh: DataFrame) -> None:
         if paths.exists(spark, out_path):
             ranges = fresh.groupBy(*partition_key).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).collect()
             if ranges:
