@@ -17,3 +17,19 @@ def register_table(spark: SparkSession, df: DataFrame, name: str, location: str)
 def catalog_scan(spark: SparkSession, name: str) -> DataFrame:
     """Every row of a named table, as stored."""
     return spark.table(name)
+
+
+def register_bucketed(spark: SparkSession, df: DataFrame, name: str, key: str, buckets: int, location: str) -> None:
+    """Stores ``df`` as the persistent table ``name``, hash-bucketed and sorted by ``key``.
+
+    Tables bucketed the same way on the join key (same key, same bucket count)
+    are joined and aggregated by that key without shuffling either side, which
+    pays off when the same large tables are joined by several jobs.
+    """
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", location)
+        .saveAsTable(name)
+    )

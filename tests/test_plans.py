@@ -67,3 +67,28 @@ def test_distinct_users_shuffle_on_group_and_user_first(spark, sf001):
     assert ["appName", "newsId"] in keys
     assert keys.index(["appName", "newsId", "userId"]) > keys.index(["appName", "newsId"])
     assert "partial_count(distinct userId" in plan
+
+
+def test_bucketed_order_tables_join_without_shuffling_them(spark, sf001):
+    import tempfile
+
+    from clickstack.plans import sales
+    from clickstack.sources import catalog, tables
+
+    root = tempfile.mkdtemp(prefix="bucketed-")
+    catalog.register_bucketed(spark, tables.order_headers(spark, sf001), "orders_by_number", "ordernumber", 8,
+                              f"{root}/headers")
+    catalog.register_bucketed(spark, tables.order_lines(spark, sf001), "lines_by_number", "ordernumber", 8,
+                              f"{root}/lines")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bucketed = sales.location_sales(spark.table("orders_by_number"), spark.table("lines_by_number"))
+        plan = _plan(bucketed)
+        rows = sorted((tuple(r) for r in bucketed.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "hashpartitioning(ordernumber" not in plan
+    assert "SortMergeJoin" in plan
+    plain = sales.location_sales(tables.order_headers(spark, sf001), tables.order_lines(spark, sf001))
+    assert rows == sorted((tuple(r) for r in plain.collect()), key=repr)
