@@ -12,7 +12,7 @@ folder (:func:`clickstack.session.work_root`).
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,8 +47,22 @@ def _window(spark: SparkSession) -> tuple[datetime, datetime]:
     return start, end
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.user_behaviors(spark, folder)
+def _events(spark: SparkSession, folder: str, days: tuple[date, date] | None = None) -> DataFrame:
+    return tables.user_behaviors(spark, folder, days)
+
+
+def _yesterday(p: RunParams) -> tuple[date, date]:
+    day = TF.yesterday(p.as_of, p.tz)
+    return day, day
+
+
+def _today(p: RunParams) -> tuple[date, date]:
+    day = TF.local_day(p.as_of, p.tz)
+    return day, day
+
+
+def _utc_days(start: datetime, end: datetime) -> tuple[date, date]:
+    return TF.local_day(start, "UTC"), TF.local_day(max(start, end - timedelta(microseconds=1)), "UTC")
 
 
 # --- behaviour reports -------------------------------------------------------------------------
@@ -57,13 +71,13 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 def read_channel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Yesterday's article views of one app per reading channel."""
     p = _params(spark)
-    return B.read_channel_report(_events(spark, folder), p.app, p.as_of, p.tz)
+    return B.read_channel_report(_events(spark, folder, _yesterday(p)), p.app, p.as_of, p.tz)
 
 
 def read_hour_report(spark: SparkSession, folder: str) -> DataFrame:
     """Yesterday's article views of one app per local hour of day."""
     p = _params(spark)
-    return B.read_hour_report(_events(spark, folder), p.app, p.as_of, p.tz)
+    return B.read_hour_report(_events(spark, folder, _yesterday(p)), p.app, p.as_of, p.tz)
 
 
 def late_event_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +88,7 @@ def late_event_profile(spark: SparkSession, folder: str) -> DataFrame:
 def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
     """The channel report written as parameterised SQL over a named view of the events."""
     p = _params(spark)
-    return sql_views.channel_report_sql(spark, _events(spark, folder), p.app, p.as_of, p.tz)
+    return sql_views.channel_report_sql(spark, _events(spark, folder, _yesterday(p)), p.app, p.as_of, p.tz)
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +100,7 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 def shop_traffic_today(spark: SparkSession, folder: str) -> DataFrame:
     """Unique visitors and page views per app, today up to the run instant."""
     p = _params(spark)
-    return B.shop_traffic_today(_events(spark, folder), p.as_of, p.tz, p.shop)
+    return B.shop_traffic_today(_events(spark, folder, _today(p)), p.as_of, p.tz, p.shop)
 
 
 def product_popularity(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,13 +155,13 @@ def filter_known_user(spark: SparkSession, folder: str) -> DataFrame:
 def filter_today_so_far(spark: SparkSession, folder: str) -> DataFrame:
     """Events from local midnight of the run day up to the run instant."""
     p = _params(spark)
-    return filters.filter_today_so_far(_events(spark, folder), p.as_of, p.tz)
+    return filters.filter_today_so_far(_events(spark, folder, _today(p)), p.as_of, p.tz)
 
 
 def time_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Events with an event time in the half-open window (pushed into the Parquet scan)."""
     start, end = _window(spark)
-    return _events(spark, folder).where(TF.in_range("createTime", start, end))
+    return _events(spark, folder, _utc_days(start, end)).where(TF.in_range("createTime", start, end))
 
 
 def event_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,7 +340,7 @@ def _snapshot_base(spark: SparkSession, folder: str) -> str:
 
 def _window_snapshot(spark: SparkSession, folder: str, refresh: bool) -> DataFrame:
     start, end = _window(spark)
-    events = _events(spark, folder)
+    events = _events(spark, folder, _utc_days(start, end))
     snap = snapshots.read_through(
         spark, lambda s, e: events.where(TF.in_range("createTime", s, e)), start, end,
         _snapshot_base(spark, folder), refresh=refresh,
@@ -385,7 +399,9 @@ def publish_shop_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_channel_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute the channel report for the last N days and replace those days in the first store."""
-    return jobs.channel_report_backfill(spark, _events(spark, folder), _stores(spark)[0], _params(spark))
+    p = _params(spark)
+    days = TF.previous_days(p.as_of, p.tz, p.days)
+    return jobs.channel_report_backfill(spark, _events(spark, folder, (days[0], days[-1])), _stores(spark)[0], p)
 
 
 def delete_yesterday_channel_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,13 @@ filters.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickstack import schemas
+from clickstack.functions.timeframes import local_date
 from clickstack.sinks import paths
 
 
@@ -41,9 +45,27 @@ def _declared(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     return read_table(spark, folder, name).select(*[f.name for f in schema.fields])
 
 
-def user_behaviors(spark: SparkSession, folder: str) -> DataFrame:
-    """Behaviour events: the document id and the eleven declared fields."""
-    return _declared(spark, folder, "user_behaviors", schemas.BEHAVIOR_SCHEMA)
+EVENT_DAY = "eventDay"
+
+
+def user_behaviors(spark: SparkSession, folder: str, days: tuple[date, date] | None = None) -> DataFrame:
+    """Behaviour events: the document id and the eleven declared fields.
+
+    With ``days`` (first and last local day a job needs) and a table laid out
+    by :func:`write_events_by_day`, only the day directories around those days
+    are listed and read.  The range is widened by one day on each side, so it
+    holds for any time zone; jobs still filter ``createTime`` exactly.
+    """
+    df = read_table(spark, folder, "user_behaviors")
+    if days is not None and EVENT_DAY in df.columns:
+        first, last = days
+        df = df.where(F.col(EVENT_DAY).between(first - timedelta(days=1), last + timedelta(days=1)))
+    return df.select(*[f.name for f in schemas.BEHAVIOR_SCHEMA.fields])
+
+
+def write_events_by_day(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Lays out behaviour events partitioned by their UTC day (events without a time go to the null day)."""
+    events.withColumn(EVENT_DAY, local_date("createTime", "UTC")).write.mode(mode).partitionBy(EVENT_DAY).parquet(path)
 
 
 def behavior_docs(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,3 +92,29 @@ def test_bucketed_order_tables_join_without_shuffling_them(spark, sf001):
     assert "SortMergeJoin" in plan
     plain = sales.location_sales(tables.order_headers(spark, sf001), tables.order_lines(spark, sf001))
     assert rows == sorted((tuple(r) for r in plain.collect()), key=repr)
+
+
+@pytest.fixture(scope="module")
+def day_partitioned(spark, sf001):
+    import tempfile
+
+    from clickstack.sources import tables
+
+    folder = tempfile.mkdtemp(prefix="by-day-")
+    tables.write_events_by_day(tables.user_behaviors(spark, sf001), f"{folder}/user_behaviors.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["read_channel_report", "read_hour_report", "shop_traffic_today",
+                                  "filter_today_so_far", "time_range_scan", "sql_over_view"])
+def test_day_layout_prunes_partitions_and_keeps_results(spark, sf001, day_partitioned, name, capsys):
+    from clickstack import runs
+
+    pruned = getattr(runs, name)(spark, day_partitioned)
+    pruned.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(eventDay" in plan
+    assert "(eventDay#" in plan and ">= 2026-12-" in plan and "<= 2026-12-" in plan
+    expected = getattr(runs, name)(spark, sf001)
+    assert pruned.columns == expected.columns
+    assert sorted(map(repr, pruned.collect())) == sorted(map(repr, expected.collect()))
