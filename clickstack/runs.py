@@ -307,6 +307,13 @@ def doc_scan_coerced(spark: SparkSession, folder: str) -> DataFrame:
     return documents.doc_scan_coerced(tables.behavior_docs(spark, folder))
 
 
+def land_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw behaviour documents decoded once into a day-partitioned events table, read back."""
+    path = spark.conf.get("spark.clickstack.landing", "") or scratch_path(spark, "landed-events")
+    documents.land_documents(tables.behavior_docs(spark, folder), path)
+    return spark.read.parquet(path).select(*BEHAVIOR_COLUMNS)
+
+
 def doc_scan_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The behaviour collection under its declared schema."""
     return documents.doc_scan_schema(_events(spark, folder))

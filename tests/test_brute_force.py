@@ -280,3 +280,29 @@ def test_document_channel_backfill(spark, folder):
         out = jobs.document_channel_backfill(spark, docs, f"{root}/store", f"{root}/snap", params)
         assert [(str(r.analysisDate), r.channel, r.readCount) for r in out.collect()] == [
             (d, c, n) for (d, c), n in sorted(counts.items())]
+
+
+def test_land_documents(spark, folder):
+    expected = {}
+    for row in _rows(folder, "behavior_docs"):
+        fields, bad = decode(row["doc"])
+        expected[row["_id"]] = {f: None if bad and f == "createTime" else fields[f] for f in FIELDS}
+    root = tempfile.mkdtemp(prefix="landing-")
+    spark.conf.set("spark.clickstack.landing", f"{root}/user_behaviors.parquet")
+    try:
+        landed = runs.land_documents(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.clickstack.landing")
+    assert {r["_id"]: tuple(r[f] for f in FIELDS) for r in landed} == {
+        k: tuple(_naive(v[f]) for f in FIELDS) for k, v in expected.items()}
+    # The landed folder serves the windowed jobs directly, pruned to the days they need.
+    day_start = datetime(2026, 12, 14, tzinfo=UTC)
+    counts: dict[str, int] = {}
+    for v in expected.values():
+        t = v["createTime"]
+        if (t is not None and day_start <= t < day_start + timedelta(days=1) and v["appName"] == "reader-app"
+                and v["eventType"] == "1" and v["newsId"] is not None
+                and v["readFrom"] in {"0", "1", "2", "3", "4", "5"}):
+            counts[v["readFrom"]] = counts.get(v["readFrom"], 0) + 1
+    report = runs.read_channel_report(spark, root).collect()
+    assert [(r.channel, r.readCount) for r in report] == sorted(counts.items())
