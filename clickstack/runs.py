@@ -340,11 +340,16 @@ def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.catalog_scan(spark, ORDER_LINES_TABLE)
 
 
-def _snapshot_base(spark: SparkSession, folder: str) -> str:
-    source = tables.table_path(folder, "user_behaviors")
+def _snapshot_base(spark: SparkSession, folder: str, table: str = "user_behaviors") -> str:
+    """Default snapshot folder of a source table: keyed by the table's path, below the work folder."""
+    source = tables.table_path(folder, table)
     return f"{work_root(spark)}/snapshots/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
 
 
+def _document_snapshots(spark: SparkSession, folder: str) -> str:
+    return spark.conf.get("spark.clickstack.snapshots", "") or _snapshot_base(spark, folder, "behavior_docs")
+
+
 def _window_snapshot(spark: SparkSession, folder: str, refresh: bool) -> DataFrame:
     start, end = _window(spark)
     events = _events(spark, folder, _utc_days(start, end))
@@ -387,16 +392,14 @@ def _stores(spark: SparkSession) -> list[str]:
 
 def publish_daily_channel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily job: snapshot yesterday's raw documents and replace the day's channel slice in the first store."""
-    snapshot_base = spark.conf.get("spark.clickstack.snapshots", f"{work_root(spark)}/snapshots/documents")
-    return jobs.daily_channel_job(spark, tables.behavior_docs(spark, folder), _stores(spark)[0], snapshot_base,
-                                  _params(spark))
+    return jobs.daily_channel_job(spark, tables.behavior_docs(spark, folder), _stores(spark)[0],
+                                  _document_snapshots(spark, folder), _params(spark))
 
 
 def publish_document_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Daily channel job for the last N days from raw documents, one snapshot per day, into the first store."""
-    snapshot_base = spark.conf.get("spark.clickstack.snapshots", f"{work_root(spark)}/snapshots/documents")
     return jobs.document_channel_backfill(spark, tables.behavior_docs(spark, folder), _stores(spark)[0],
-                                          snapshot_base, _params(spark))
+                                          _document_snapshots(spark, folder), _params(spark))
 
 
 def publish_shop_dashboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,3 +52,11 @@ def test_missing_store_setting_is_reported(spark, sf001):
 
     with pytest.raises(ValueError):
         runs.publish_channel_backfill(spark, sf001)
+
+
+def test_document_snapshots_are_kept_per_source(spark, data_root):
+    from clickstack import runs
+
+    a = runs._document_snapshots(spark, str(data_root / "sf0.01"))
+    b = runs._document_snapshots(spark, str(data_root / "odd"))
+    assert a != b
