@@ -347,7 +347,12 @@ def _snapshot_base(spark: SparkSession, folder: str, table: str = "user_behavior
 
 
 def _document_snapshots(spark: SparkSession, folder: str) -> str:
-    return spark.conf.get("spark.clickstack.snapshots", "") or _snapshot_base(spark, folder, "behavior_docs")
+    """Snapshot folder of a source's raw documents: below the configured base, or the work folder, by source."""
+    configured = spark.conf.get("spark.clickstack.snapshots", "")
+    if not configured:
+        return _snapshot_base(spark, folder, "behavior_docs")
+    source = tables.table_path(folder, "behavior_docs")
+    return f"{configured.rstrip('/')}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
 
 
 def _window_snapshot(spark: SparkSession, folder: str, refresh: bool) -> DataFrame:
