@@ -1,14 +1,20 @@
 """Reusable Parquet snapshots of a time window of source rows.
 
-A window's snapshot lives at ``<base>/window=<start millis>-<end millis>``,
-keyed by both bounds, and counts as present only when its writer left the
-success marker.  Reading through a snapshot writes it on a miss and then
-always reads the rows back from it, so one run never scans the source twice
-and later runs reuse the snapshot even if the source has changed.
+A window's snapshots live under ``<base>/window=<start millis>-<end millis>``,
+keyed by both bounds.  Every write goes to a new version folder
+``v=<write time>-<id>`` below it, and a version counts as present only when
+its writer left the success marker; readers take the newest complete
+version.  Reading through a snapshot writes it on a miss and then always reads
+the rows back from it, so one run never scans the source twice and later runs
+reuse the snapshot even if the source has changed.  A refresh writes a new
+version, so an earlier or concurrent writer's files are never removed, and
+readers switch to the new rows once it is complete.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -19,11 +25,28 @@ from clickstack.sinks import paths
 
 
 def snapshot_path(base: str, start: datetime, end: datetime) -> str:
+    """The folder holding every version of the window's snapshot."""
     start_ms = TF.to_micros(start) // 1000
     end_ms = TF.to_micros(end) // 1000
     return f"{base.rstrip('/')}/window={start_ms}-{end_ms}"
 
 
+def current_version(spark: SparkSession, base: str, start: datetime, end: datetime) -> str | None:
+    """The newest complete version of the window's snapshot, or None."""
+    window = snapshot_path(base, start, end)
+    versions = []
+    for name in paths.list_children(spark, window):
+        if name.startswith("v=") and paths.is_complete(spark, f"{window}/{name}"):
+            written = name[2:].partition("-")[0]
+            if written.isdigit():
+                versions.append((int(written), name))
+    return f"{window}/{max(versions)[1]}" if versions else None
+
+
+def _new_version(base: str, start: datetime, end: datetime) -> str:
+    return f"{snapshot_path(base, start, end)}/v={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
 def read_through(
     spark: SparkSession,
     extract: Callable[[datetime, datetime], DataFrame],
@@ -35,23 +58,25 @@ def read_through(
     """Rows of the window ``[start, end)``, read from its snapshot.
 
     ``extract(start, end)`` defines the source rows of the window; it runs only
-    when the snapshot is missing or incomplete, or when ``refresh`` is asked
-    for, in which case the old snapshot (complete or not) is replaced.
+    when no complete snapshot exists, or when ``refresh`` is asked for, in
+    which case a new version replaces the old one for every later reader.
     """
-    path = snapshot_path(base, start, end)
-    if refresh or not paths.is_complete(spark, path):
-        source = extract(start, end)
-        schema = source.schema
-        source.write.mode("overwrite").parquet(path)
-        spark.catalog.refreshByPath(path)
-        return spark.read.schema(schema).parquet(path)
-    return spark.read.parquet(path)
+    current = None if refresh else current_version(spark, base, start, end)
+    if current is not None:
+        return spark.read.parquet(current)
+    source = extract(start, end)
+    schema = source.schema
+    target = _new_version(base, start, end)
+    source.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(schema).parquet(target)
 
 
 def read_snapshots(spark: SparkSession, base: str, windows: list[tuple[datetime, datetime]]) -> DataFrame:
-    """Rows of existing, complete snapshots of several windows, read as one dataset."""
-    folders = [snapshot_path(base, start, end) for start, end in windows]
-    missing = [p for p in folders if not paths.is_complete(spark, p)]
-    if missing:
-        raise FileNotFoundError(f"no complete snapshot at {missing[0]}")
+    """Rows of the current snapshots of several windows, read as one dataset."""
+    folders = []
+    for start, end in windows:
+        current = current_version(spark, base, start, end)
+        if current is None:
+            raise FileNotFoundError(f"no complete snapshot at {snapshot_path(base, start, end)}")
+        folders.append(current)
     return spark.read.parquet(*folders)
