@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from clickstack.functions.text import format_pair_line, space_tokens
 
 
-def tokenize(lines: DataFrame, column: str = "value") -> DataFrame:
-    """One row per token: the whole line, the token's 0-based position and the token."""
-    return lines.select(
-        F.col(column).alias("line"),
-        F.posexplode(space_tokens(column)).alias("pos", "token"),
-    ).select("line", F.col("pos").cast("int").alias("pos"), "token")
+def tokenize(lines: DataFrame, column: str = "value", line_key: bool = False) -> DataFrame:
+    """One row per token: the whole line, the token's 0-based position and the token.
+
+    Every token row carries its whole line, so output grows with tokens times
+    line length.  For texts with very long lines, ``line_key=True`` replaces the
+    line with ``line_key``, a 64-bit hash of it, to join back to the lines.
+    """
+    tokens = lines.select(F.col(column).alias("line"), F.posexplode(space_tokens(column)).alias("pos", "token"))
+    first = F.xxhash64("line").alias("line_key") if line_key else F.col("line")
+    return tokens.select(first, F.col("pos").cast("int").alias("pos"), "token")
 
 
 def word_count(lines: DataFrame, column: str = "value") -> DataFrame:

@@ -69,3 +69,11 @@ def test_word_count_lines_round_trip(spark):
     counts = text.word_count(_lines(spark, ["(a,b) c", "c,", ""]))
     lines = {r.value for r in text.word_count_lines(counts).collect()}
     assert lines == {"((a,b),1)", "(c,1)", "(c,,1)", "(,1)"}
+
+
+def test_tokens_with_line_key(spark):
+    lines = _lines(spark, ["a b", "a b", "c"])
+    keyed = text.tokenize(lines, line_key=True)
+    assert keyed.columns == ["line_key", "pos", "token"]
+    assert keyed.count() == 5
+    assert keyed.select("line_key").distinct().count() == 2
