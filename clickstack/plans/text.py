@@ -15,9 +15,9 @@ def tokenize(lines: DataFrame, column: str = "value", line_key: bool = False) ->
     line length.  For texts with very long lines, ``line_key=True`` replaces the
     line with ``line_key``, a 64-bit hash of it, to join back to the lines.
     """
-    tokens = lines.select(F.col(column).alias("line"), F.posexplode(space_tokens(column)).alias("pos", "token"))
-    first = F.xxhash64("line").alias("line_key") if line_key else F.col("line")
-    return tokens.select(first, F.col("pos").cast("int").alias("pos"), "token")
+    first = F.xxhash64(column).alias("line_key") if line_key else F.col(column).alias("line")
+    tokens = lines.select(first, F.posexplode(space_tokens(column)).alias("pos", "token"))
+    return tokens.select(tokens.columns[0], F.col("pos").cast("int").alias("pos"), "token")
 
 
 def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
