@@ -97,10 +97,14 @@ def local_wall_micros(ts: str | Column, tz: str) -> Column:
     return F.unix_micros(F.from_utc_timestamp(col_of(ts), tz))
 
 
+def _floor_div(micros: Column, unit: int) -> Column:
+    """Exact floor division of microseconds (as decimals: doubles would round near unit boundaries)."""
+    return F.floor(micros.cast("decimal(20,0)") / F.lit(unit).cast("decimal(20,0)"))
+
+
 def local_date(ts: str | Column, tz: str) -> Column:
     """Calendar day of an instant in a zone; null stays null."""
-    days = F.floor(local_wall_micros(ts, tz) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    return F.date_from_unix_date(_floor_div(local_wall_micros(ts, tz), MICROS_PER_DAY).cast("int"))
 
 
 def local_wall_time(ts: str | Column, tz: str) -> Column:
@@ -123,7 +127,7 @@ def object_id_time(object_id: str | Column) -> Column:
 def seconds_between(earlier: str | Column, later: str | Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``, rounded down."""
     micros = F.unix_micros(col_of(later)) - F.unix_micros(col_of(earlier))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return _floor_div(micros, 1_000_000).cast("bigint")
 
 
 @lru_cache(maxsize=64)

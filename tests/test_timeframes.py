@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clickstack.functions import timeframes as TF
 
@@ -84,3 +85,17 @@ def test_day_window_bounds_are_local_midnights(day, zone):
     assert start.astimezone(ZoneInfo(zone)).date() == day
     assert end.astimezone(ZoneInfo(zone)).date() == day + timedelta(days=1)
     assert 22 * 3600 <= (end - start).total_seconds() <= 26 * 3600
+
+
+def test_day_boundaries_far_from_1970(spark):
+    # The last microsecond of a day in years where a double cannot hold every microsecond.
+    instants = [datetime(2397, 2, 10, 23, 59, 59, 999999, tzinfo=timezone.utc),
+                datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc),
+                datetime(1601, 1, 1, 0, 0, 0, 0, tzinfo=timezone.utc)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(instants)], "i int, t timestamp").select(
+        "i", TF.local_date("t", "UTC").alias("d"),
+        TF.seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp"), "t").alias("s"))
+    got = {r.i: (r.d, r.s) for r in df.collect()}
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    for i, t in enumerate(instants):
+        assert got[i] == (t.date(), (t - epoch) // timedelta(seconds=1))
