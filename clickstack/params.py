@@ -2,7 +2,8 @@
 
 A run is pinned to one ``as_of`` instant and one time zone, so that every
 report of the run, and the slices it replaces, agree on "today" and
-"yesterday" even when the run straddles midnight.
+"yesterday" even when the run straddles midnight.  ``now`` reads the clock
+once, when the parameters are built, for scheduled production runs.
 
 The table-folder entry points (:mod:`clickstack.runs`) take their parameters
 from session settings, falling back to the defaults below:
@@ -10,7 +11,7 @@ from session settings, falling back to the defaults below:
 ==================================  ==========================  ========================
 setting                             meaning                     default
 ==================================  ==========================  ========================
-``spark.clickstack.asOf``           run instant, ISO-8601       ``2026-12-15T12:00:00Z``
+``spark.clickstack.asOf``           run instant, ISO-8601/now   ``2026-12-15T12:00:00Z``
 ``spark.clickstack.timeZone``       zone of calendar days       ``UTC``
 ``spark.clickstack.app``            app of the channel report   ``reader-app``
 ``spark.clickstack.shop``           shop label of shop reports  ``1001``
@@ -39,7 +40,9 @@ DEFAULT_TOPIC_PARTITIONS = 3
 
 
 def parse_instant(text: str) -> datetime:
-    """An ISO-8601 instant; a text without an offset is taken as UTC."""
+    """An ISO-8601 instant (a text without an offset is taken as UTC), or ``now``: the current instant."""
+    if text.strip().lower() == "now":
+        return datetime.now(timezone.utc)
     value = datetime.fromisoformat(text.strip().replace("Z", "+00:00"))
     if value.tzinfo is None:
         value = value.replace(tzinfo=timezone.utc)

@@ -99,3 +99,13 @@ def test_day_boundaries_far_from_1970(spark):
     epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
     for i, t in enumerate(instants):
         assert got[i] == (t.date(), (t - epoch) // timedelta(seconds=1))
+
+
+def test_run_instant_now_is_read_once():
+    from clickstack.params import parse_instant
+
+    before = datetime.now(timezone.utc)
+    now = parse_instant("now")
+    assert before <= now <= datetime.now(timezone.utc)
+    assert parse_instant("2026-12-15T12:00:00Z") == datetime(2026, 12, 15, 12, tzinfo=timezone.utc)
+    assert parse_instant("2026-12-15 20:00:00+08:00") == datetime(2026, 12, 15, 12, tzinfo=timezone.utc)
