@@ -6,6 +6,8 @@ file system and credentials as Spark's readers and writers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -39,6 +41,21 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file so that it appears whole or not at all (a temporary file, then a rename)."""
+    fs, target = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    temporary = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(temporary, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(temporary, target):
+        fs.delete(temporary, False)
+        raise OSError(f"could not publish {path}")
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
