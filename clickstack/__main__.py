@@ -20,6 +20,7 @@ from clickstack import runs
 
 
 def jobs() -> dict[str, object]:
+    """Every job of :mod:`clickstack.runs` by name."""
     return {
         name: fn
         for name, fn in inspect.getmembers(runs, inspect.isfunction)
@@ -28,6 +29,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Runs one job over a table folder (see the module docstring)."""
     parser = argparse.ArgumentParser(prog="clickstack", description="Run a clickstack job over a table folder.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding one <table>.parquet per input table")

@@ -73,6 +73,7 @@ def previous_days(as_of: datetime, tz: str, n: int) -> list[date]:
 
 
 def yesterday(as_of: datetime, tz: str) -> date:
+    """The calendar day before the run day in the zone."""
     return previous_days(as_of, tz, 1)[0]
 
 
@@ -157,10 +158,12 @@ def zone_short_name(ts: str | Column, tz: str) -> Column:
 
 
 def day_text(ts: str | Column, tz: str) -> Column:
+    """``yyyy-MM-dd`` of the instant in the zone."""
     return F.date_format(local_wall_time(ts, tz), DAY_PATTERN)
 
 
 def datetime_text(ts: str | Column, tz: str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` (24-hour clock) of the instant in the zone."""
     return F.date_format(local_wall_time(ts, tz), DATETIME_PATTERN)
 
 

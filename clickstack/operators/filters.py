@@ -27,14 +27,17 @@ def filter_not_null(events: DataFrame, columns: Iterable[str] = ("newsId", "read
 
 
 def filter_in_list(events: DataFrame, column: str = "readFrom", codes: Iterable[str] = P.CHANNEL_CODES) -> DataFrame:
+    """Rows whose column equals one of the codes exactly (by default the reading channels)."""
     return events.where(P.in_codes(column, codes))
 
 
 def filter_known_user(events: DataFrame, column: str = "userId") -> DataFrame:
+    """Rows of known users: present and not the anonymous ``'-1'``."""
     return events.where(P.known_user(column))
 
 
 def filter_today_so_far(events: DataFrame, as_of: datetime, tz: str, column: str = "createTime") -> DataFrame:
+    """Rows from local midnight of the run day to the run instant, both included."""
     return events.where(TF.today_so_far(column, as_of, tz))
 
 

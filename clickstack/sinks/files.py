@@ -14,10 +14,12 @@ LINE_SEPARATOR = "\n"
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes a Parquet dataset; by default fails if the path exists."""
     df.write.mode(mode).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Reads a Parquet dataset, optionally under a given schema."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
 

@@ -37,6 +37,7 @@ BATCH = "batch"
 
 
 def write_changes(out_path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that writes each micro-batch's changed groups under ``batch=<id>``."""
     def handle(changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{BATCH}={batch_id}")
 

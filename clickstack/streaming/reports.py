@@ -88,11 +88,13 @@ WORD_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructField(
 
 
 def update_product_views(events: DataFrame, out: str, checkpoint: str) -> None:
+    """Streams identified views into per (app, item, user) view counts, resuming from ``checkpoint``."""
     views = events.where(P.identified_view())
     _run(views.groupBy("appName", "newsId", "userId").agg(F.count(F.lit(1)).alias("views")), out, checkpoint)
 
 
 def product_popularity_view(spark: SparkSession, out: str, shop: str) -> DataFrame:
+    """Current product popularity from the per-user counts: users per (app, item) and their views."""
     state = current_values(spark, out, PRODUCT_STATE, ["appName", "newsId", "userId"])
     return (
         state.groupBy("appName", "newsId")
@@ -103,6 +105,7 @@ def product_popularity_view(spark: SparkSession, out: str, shop: str) -> DataFra
 
 
 def update_daily_views(events: DataFrame, tz: str, out: str, checkpoint: str) -> None:
+    """Streams identified views into per (app, local day, user) view counts; late events count on their own day."""
     views = events.where(P.identified_view())
     agg = views.groupBy("appName", TF.local_date("createTime", tz).alias("statisDate"), "userId").agg(
         F.count(F.lit(1)).alias("views")
@@ -111,6 +114,7 @@ def update_daily_views(events: DataFrame, tz: str, out: str, checkpoint: str) ->
 
 
 def daily_traffic_view(spark: SparkSession, out: str, shop: str) -> DataFrame:
+    """Current exact daily unique visitors and page views per app and day."""
     state = current_values(spark, out, DAILY_STATE, ["appName", "statisDate", "userId"])
     return (
         state.groupBy("appName", "statisDate")
@@ -121,16 +125,19 @@ def daily_traffic_view(spark: SparkSession, out: str, shop: str) -> DataFrame:
 
 
 def update_latest_visits(events: DataFrame, out: str, checkpoint: str) -> None:
+    """Streams identified views into the latest view time per (app, user)."""
     views = events.where(P.identified_view())
     _run(views.groupBy("appName", "userId").agg(F.max("createTime").alias("visitTime")), out, checkpoint)
 
 
 def recent_visitors_view(spark: SparkSession, out: str, shop: str, k: int = 100) -> DataFrame:
+    """The current ``k`` most recent visitors over all apps."""
     state = current_values(spark, out, VISITOR_STATE, ["appName", "userId"])
     return B.top_visitors(state, shop, k)
 
 
 def update_channel_counts(events: DataFrame, app: str, tz: str, out: str, checkpoint: str) -> None:
+    """Streams one app's views into counts per local day and reading channel."""
     counted = events.where(P.channel_view(app))
     agg = counted.groupBy(
         TF.local_date("createTime", tz).alias("analysisDate"), F.col("readFrom").alias("channel")
@@ -139,6 +146,7 @@ def update_channel_counts(events: DataFrame, app: str, tz: str, out: str, checkp
 
 
 def channel_counts_view(spark: SparkSession, out: str, app: str) -> DataFrame:
+    """Current channel counts in the channel report's shape."""
     state = current_values(spark, out, CHANNEL_STATE, ["analysisDate", "channel"])
     return state.withColumns({"analysisType": F.lit(B.READ_CHANNEL), "appName": F.lit(app)}).select(
         *B.READ_CHANNEL_COLUMNS
@@ -146,9 +154,11 @@ def channel_counts_view(spark: SparkSession, out: str, app: str) -> DataFrame:
 
 
 def update_word_counts(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Streams text lines into running word counts."""
     words = lines.select(F.explode(space_tokens("value")).alias("word"))
     _run(words.groupBy("word").agg(F.count(F.lit(1)).alias("count")), out, checkpoint)
 
 
 def word_counts_view(spark: SparkSession, out: str) -> DataFrame:
+    """Current word counts."""
     return current_values(spark, out, WORD_STATE, ["word"])
