@@ -118,3 +118,10 @@ def test_day_layout_prunes_partitions_and_keeps_results(spark, sf001, day_partit
     expected = getattr(runs, name)(spark, sf001)
     assert pruned.columns == expected.columns
     assert sorted(map(repr, pruned.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_streams_read_the_day_layout(spark, sf001, day_partitioned):
+    from clickstack import runs
+
+    got = sorted(map(repr, runs.streaming_channel_counts(spark, day_partitioned).collect()))
+    assert got == sorted(map(repr, runs.streaming_channel_counts(spark, sf001).collect()))
