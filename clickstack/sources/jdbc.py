@@ -39,3 +39,19 @@ def jdbc_partitioned_scan(
 def preview(df: DataFrame, n: int = 20) -> tuple[str, DataFrame]:
     """The schema as text and the first ``n`` rows."""
     return df.schema.simpleString(), df.limit(n)
+
+
+def person_jdbc_preview(spark: SparkSession, url: str, table: str = "person",
+                        properties: dict[str, str] | None = None, lower: int = 0, upper: int = 100,
+                        num_partitions: int = 2, rows: int = 20) -> DataFrame:
+    """Reads a person table over JDBC in key ranges, prints its schema, names it ``person`` and shows rows.
+
+    The read splits on ``person_id`` (bounds 0 and 100, two ranges by default;
+    the bounds never filter rows).  Returns the first ``rows`` rows.
+    """
+    people = jdbc_partitioned_scan(spark, url, table, "person_id", lower, upper, num_partitions, properties)
+    people = people.drop("read_partition")
+    people.printSchema()
+    people.createOrReplaceTempView("person")
+    _, first = preview(people, rows)
+    return first
