@@ -64,8 +64,21 @@ def user_behaviors(spark: SparkSession, folder: str, days: tuple[date, date] | N
 
 
 def write_events_by_day(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Lays out behaviour events partitioned by their UTC day (events without a time go to the null day)."""
-    events.withColumn(EVENT_DAY, local_date("createTime", "UTC")).write.mode(mode).partitionBy(EVENT_DAY).parquet(path)
+    """Lays out behaviour events partitioned by their UTC day (events without a time go to the null day).
+
+    Rows are range-partitioned by day and event time, then sorted by event
+    time, so each task writes one or two day folders, a busy day is spread over
+    several tasks and files, and each file covers a narrow time range that
+    Parquet statistics can skip.
+    """
+    (
+        events.withColumn(EVENT_DAY, local_date("createTime", "UTC"))
+        .repartitionByRange(EVENT_DAY, "createTime")
+        .sortWithinPartitions("createTime")
+        .write.mode(mode)
+        .partitionBy(EVENT_DAY)
+        .parquet(path)
+    )
 
 
 def behavior_docs(spark: SparkSession, folder: str) -> DataFrame:
