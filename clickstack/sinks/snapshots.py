@@ -2,9 +2,11 @@
 
 A window's snapshots live under ``<base>/window=<start millis>-<end millis>``,
 keyed by both bounds.  Every write goes to a new version folder
-``v=<write time>-<id>`` below it, and a version counts as present only when
-its writer left the success marker; readers take the newest complete
-version.  Reading through a snapshot writes it on a miss and then always reads
+``v=<sequence>-<id>`` below it, numbered one above the newest version present,
+and a version counts as present only when its writer left the success
+marker; readers take the complete version with the highest number (a window
+folder written without versions, holding its own success marker, is read as
+it is).  Reading through a snapshot writes it on a miss and then always reads
 the rows back from it, so one run never scans the source twice and later runs
 reuse the snapshot even if the source has changed.  A refresh writes a new
 version, so an earlier or concurrent writer's files are never removed, and
@@ -13,7 +15,6 @@ readers switch to the new rows once it is complete.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable
 from datetime import datetime
@@ -31,20 +32,31 @@ def snapshot_path(base: str, start: datetime, end: datetime) -> str:
     return f"{base.rstrip('/')}/window={start_ms}-{end_ms}"
 
 
+def _versions(spark: SparkSession, window: str) -> list[tuple[int, str, bool]]:
+    """(number, folder name, complete) of every version folder of a window."""
+    found = []
+    for name in paths.list_children(spark, window):
+        number = name[2:].partition("-")[0]
+        if name.startswith("v=") and number.isdigit():
+            found.append((int(number), name, paths.is_complete(spark, f"{window}/{name}")))
+    return found
+
+
 def current_version(spark: SparkSession, base: str, start: datetime, end: datetime) -> str | None:
     """The newest complete version of the window's snapshot, or None."""
     window = snapshot_path(base, start, end)
-    versions = []
-    for name in paths.list_children(spark, window):
-        if name.startswith("v=") and paths.is_complete(spark, f"{window}/{name}"):
-            written = name[2:].partition("-")[0]
-            if written.isdigit():
-                versions.append((int(written), name))
-    return f"{window}/{max(versions)[1]}" if versions else None
+    complete = [(number, name) for number, name, done in _versions(spark, window) if done]
+    if complete:
+        return f"{window}/{max(complete)[1]}"
+    if paths.is_complete(spark, window):
+        return window
+    return None
 
 
-def _new_version(base: str, start: datetime, end: datetime) -> str:
-    return f"{snapshot_path(base, start, end)}/v={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+def _new_version(spark: SparkSession, base: str, start: datetime, end: datetime) -> str:
+    window = snapshot_path(base, start, end)
+    number = max([n for n, _, _ in _versions(spark, window)], default=0) + 1
+    return f"{window}/v={number}-{uuid.uuid4().hex[:8]}"
 
 
 def read_through(
@@ -66,7 +78,7 @@ def read_through(
         return spark.read.parquet(current)
     source = extract(start, end)
     schema = source.schema
-    target = _new_version(base, start, end)
+    target = _new_version(spark, base, start, end)
     source.write.mode("errorifexists").parquet(target)
     return spark.read.schema(schema).parquet(target)
 

@@ -74,7 +74,7 @@ def write_events_by_day(events: DataFrame, path: str, mode: str = "errorifexists
     (
         events.withColumn(EVENT_DAY, local_date("createTime", "UTC"))
         .repartitionByRange(EVENT_DAY, "createTime")
-        .sortWithinPartitions("createTime")
+        .sortWithinPartitions(EVENT_DAY, "createTime")
         .write.mode(mode)
         .partitionBy(EVENT_DAY)
         .parquet(path)
