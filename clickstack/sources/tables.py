@@ -53,7 +53,7 @@ def user_behaviors(spark: SparkSession, folder: str, days: tuple[date, date] | N
 
     With ``days`` (first and last local day a job needs) and a table laid out
     by :func:`write_events_by_day`, only the day directories around those days
-    are listed and read.  The range is widened by one day on each side, so it
+    are read.  The range is widened by one day on each side, so it
     holds for any time zone; jobs still filter ``createTime`` exactly.
     """
     df = read_table(spark, folder, "user_behaviors")
