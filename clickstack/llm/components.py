@@ -11,22 +11,24 @@ from clickstack.llm.staging import staged
 def components(links: DataFrame) -> DataFrame:
     """(id, class_id) for every node of the links (a, b); class_id is the smallest id of the component.
 
-    Each round every node takes the smallest class among its own and its neighbours'
-    and then that class's class, so the number of rounds grows with the logarithm
-    of a component's width.  Every round is written to the shared work folder.
+    Each round every class joins the smallest class it is linked to, and only links
+    between different classes go on, so the links shrink from round to round.
+    Every round is written to the shared work folder.
     """
-    both = staged(
-        links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links"
-    )
-    classes = staged(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("m")).select(
-        "id", F.least("id", "m").alias("class_id")), "classes")
+    open_links = staged(links.where("a != b").select("a", "b"), "links")
+    nodes = open_links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    classes = nodes.withColumn("class_id", F.col("id"))
     while True:
-        seen = both.join(classes.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(
-            F.min("class_id").alias("near"))
-        lower = staged(classes.join(seen, "id").select("id", "class_id", F.least("class_id", "near").alias("new")), "classes")
-        jump = lower.select(F.col("id").alias("new"), F.col("new").alias("next"))
-        after = staged(lower.join(jump, "new").select(
-            "id", F.col("next").alias("class_id"), (F.col("next") != F.col("class_id")).alias("moved")), "classes")
-        classes = after.drop("moved")
-        if not after.where("moved").limit(1).count():
-            return classes
+        ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+        nearest = open_links.select(ends.alias("e")).groupBy(F.col("e.a").alias("old")).agg(F.min("e.b").alias("new"))
+        moves = staged(nearest.where("new < old"), "class-moves")
+        if not moves.limit(1).count():
+            return staged(classes, "classes")
+        classes = _moved(classes, moves, "class_id")
+        open_links = staged(_moved(_moved(open_links, moves, "a"), moves, "b").where("a != b").distinct(), "links")
+
+
+def _moved(df: DataFrame, moves: DataFrame, column: str) -> DataFrame:
+    """``df`` with the ids of a column replaced where they moved."""
+    return df.join(moves.withColumnRenamed("old", column), column, "left").withColumn(
+        column, F.coalesce("new", column)).drop("new").select(df.columns)
