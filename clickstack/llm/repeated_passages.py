@@ -13,7 +13,6 @@ carries few bytes a window and frequent windows cost no more than rare ones.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
@@ -50,55 +49,47 @@ class Block:
         self.codes = window_codes(self.words_codes, first)
         #: Number of words from each word to its document's end.
         self.left = np.repeat(self.ends, counts) - np.arange(len(self.words_codes))
-        self.at = np.flatnonzero(self.left >= window)
-        if first < window:  # any window of the first length inside a window of the full length matters
-            inside = np.zeros(len(self.words_codes) + 1, "i8")
-            np.add.at(inside, self.at, 1)
-            np.add.at(inside, self.at + (window - first) + 1, -1)
-            self.at = np.flatnonzero(np.cumsum(inside[:-1]) > 0)
+        self.at = np.flatnonzero((np.repeat(counts, counts) >= window) & (self.left >= first))
 
     def distinct(self):
-        """First place of every distinct candidate code, in order of place, and which of them each candidate has."""
-        _, first, which = np.unique(self.codes[self.at], return_index=True, return_inverse=True)
-        order = np.argsort(first)
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        return first[order], rank[which]
+        """The distinct candidate codes in rising order, the first candidate that has each, and which of them each candidate has."""
+        codes = self.codes[self.at]
+        order = np.argsort(codes)
+        ranked = codes[order]
+        new = np.ones(len(codes), bool)
+        new[1:] = ranked[1:] != ranked[:-1]
+        starts = np.flatnonzero(new)
+        which = np.empty(len(codes), "i8")
+        which[order] = np.cumsum(new) - 1
+        first = np.minimum.reduceat(order, starts) if len(starts) else starts
+        return ranked[starts], first, which
 
     def messages(self, buckets: int) -> Iterator[tuple]:
-        """(bucket, codes, owners): distinct codes by the task that owns them."""
-        first, _ = self.distinct()
-        codes = self.codes[self.at[first]]
-        last = self.length == self.window
-        owners = np.repeat(self.doc_ids, self.ends - self.starts)[self.at[first]] if last else None
-        bucket = self.bucket_of(codes, buckets)
-        packed = as_bytes(codes)[:, :SHORT]
-        if last:
+        """(bucket, codes, owners): distinct codes by the task that owns their range."""
+        codes, first, _ = self.distinct()
+        packed, owners = as_bytes(codes)[:, :SHORT], None
+        if self.length == self.window:
             other = window_codes(self.words_codes, self.window, seed=1)[self.at[first]]
             packed = np.hstack([as_bytes(codes), as_bytes(other)])[:, :FULL]
-        for b in np.unique(bucket):
-            mine = bucket == b
-            yield int(b), packed[mine].tobytes(), owners[mine].astype("<i8").tobytes() if last else b""
-
-    @staticmethod
-    def bucket_of(codes, buckets: int):
-        return ((codes >> np.uint64(40)) % np.uint64(buckets)).astype("i4")
+            owners = np.repeat(self.doc_ids, self.ends - self.starts)[self.at[first]].astype("<i8")
+        for bucket, start, end in ranges(codes, buckets):
+            yield bucket, packed[start:end].tobytes(), b"" if owners is None else owners[start:end].tobytes()
 
     def answered(self, answers: dict[int, bytes], buckets: int):
-        """For each candidate whether its bit is set, and whether an equal candidate stands before it in this block."""
-        first, which = self.distinct()
-        bucket = self.bucket_of(self.codes[self.at[first]], buckets)
-        bits = np.zeros(len(first), bool)
-        for b in np.unique(bucket):
-            mine = np.flatnonzero(bucket == b)
-            bits[mine] = np.unpackbits(np.frombuffer(answers[int(b)], "u1"), count=len(mine)).astype(bool)
-        return bits[which], first[which] < np.arange(len(self.at)), np.bincount(which, minlength=len(first))[which] > 1
+        """For each candidate whether its bit is set, and the first candidate of this block with the same code."""
+        codes, first, which = self.distinct()
+        bits = np.zeros(len(codes), bool)
+        for bucket, start, end in ranges(codes, buckets):
+            bits[start:end] = np.unpackbits(np.frombuffer(answers[bucket], "u1"), count=end - start)
+        return bits[which], first[which]
 
     def double(self, answers: dict[int, bytes], buckets: int) -> None:
         """Keeps the candidates of twice the length whose two halves are both repeated."""
-        elsewhere, _, here = self.answered(answers, buckets)
+        elsewhere, first = self.answered(answers, buckets)
+        again = first < np.arange(len(first))
         repeated = np.zeros(len(self.codes) + self.length, bool)
-        repeated[self.at[elsewhere | here]] = True
+        repeated[self.at[elsewhere | again]] = True
+        repeated[self.at[first[again]]] = True
         count = max(0, len(self.codes) - self.length)
         both = repeated[:count] & repeated[self.length : self.length + count]
         self.codes = mix(self.codes[:count], self.codes[self.length : self.length + count])
@@ -107,14 +98,22 @@ class Block:
 
     def removed(self, answers: dict[int, bytes], buckets: int):
         """Which words lie in a window that stands earlier."""
-        earlier, again, _ = self.answered(answers, buckets)
+        earlier, first = self.answered(answers, buckets)
         covered = np.zeros(len(self.words_codes) + 1, "i8")
-        found = self.at[earlier | again]
+        found = self.at[earlier | (first < np.arange(len(first)))]
         np.add.at(covered, found, 1)
         np.add.at(covered, found + self.window, -1)
         return np.cumsum(covered[:-1]) > 0
 
 
+def ranges(codes, buckets: int) -> Iterator[tuple[int, int, int]]:
+    """(bucket, start, end) of the sorted codes: buckets own equal ranges of the highest 24 bits."""
+    owner = ((codes >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)
+    starts = np.flatnonzero(np.diff(owner, prepend=np.uint64(2**63)))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(codes)]):
+        yield int(owner[start]), start, end
+
+
 def answer(messages):
     """For every code of a bucket's messages: whether another block has it, or on the last level an earlier document."""
     rows = messages.to_pylist()
@@ -148,7 +147,7 @@ def answer(messages):
 
 
 def without_repeats(
-    docs: DataFrame, window: int = 20, first: int = 5, block_bytes: int = 4 << 20, bucket_words: int = 1 << 20
+    docs: DataFrame, window: int = 20, first: int = 10, block_bytes: int = 4 << 20, bucket_words: int = 1 << 20
 ) -> DataFrame:
     """Every document without the words of passages that stand earlier.
 

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
+import xxhash
 
 #: Words whose codes a task remembers.
 REMEMBERED = 500_000
 
 
 class WordCodes(dict):
-    """The code of a word given as bytes: the first 8 bytes of its BLAKE2 digest."""
+    """The code of a word given as bytes: its 64-bit XXH3 hash."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        code = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        code = self[word] = xxhash.xxh3_64_intdigest(word)
         return code
 
     def of_words(self, words: list[bytes]):
@@ -41,9 +40,10 @@ def mix(a, b, seed: int = 0):
 
 
 def window_codes(codes, length: int, seed: int = 0):
-    """A code for each window of ``length`` consecutive codes; empty if there are fewer."""
-    count = max(0, len(codes) - length + 1)
-    h = codes[:count]
-    for i in range(1, length):
-        h = mix(h, codes[i : i + count], seed)
-    return h
+    """A code for each window of ``length`` consecutive codes, built from those of half the length; empty if there are fewer."""
+    if length == 1:
+        return codes
+    count, half = max(0, len(codes) - length + 1), length // 2
+    halves = window_codes(codes, half, seed)
+    whole = mix(halves[:count], halves[half : half + count], seed)
+    return mix(whole, codes[length - 1 : length - 1 + count], seed) if length % 2 else whole
