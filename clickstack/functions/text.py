@@ -25,10 +25,3 @@ def format_pair_line(word: str | Column, count: str | Column) -> Column:
     """``(word,count)``, the text form of a key/value pair."""
     return F.format_string("(%s,%s)", word if isinstance(word, Column) else F.col(word),
                            count if isinstance(count, Column) else F.col(count))
-
-
-def parse_pair_line(line: str | Column) -> tuple[Column, Column]:
-    """Inverse of :func:`format_pair_line`: the count follows the last comma."""
-    value = F.col(line) if isinstance(line, str) else line
-    pattern = r"^\((.*),(-?[0-9]+)\)$"
-    return F.regexp_extract(value, pattern, 1), F.regexp_extract(value, pattern, 2).cast("bigint")

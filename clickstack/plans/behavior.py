@@ -108,6 +108,11 @@ def shop_traffic_today(events: DataFrame, as_of: datetime, tz: str, shop: str) -
     )
 
 
+def most_visited_first() -> list[Column]:
+    """Sort order of popularity reports; app and item tell ties apart, which spreads equally popular items over tasks."""
+    return [F.desc("uv"), F.desc("pv"), F.asc("appName"), F.asc("newsId")]
+
+
 def product_popularity(events: DataFrame, shop: str, ordered: bool = True) -> DataFrame:
     """UV and PV of identified views per app and item over all history, most visited first.
 
@@ -121,7 +126,7 @@ def product_popularity(events: DataFrame, shop: str, ordered: bool = True) -> Da
         .transform(lambda df: _tag(df, shopId=shop, statisType=STATIS_SHOP_PRODUCT))
         .select(*PRODUCT_COLUMNS)
     )
-    return report.orderBy(F.desc("uv"), F.desc("pv")) if ordered else report
+    return report.orderBy(*most_visited_first()) if ordered else report
 
 
 def recent_visitors(events: DataFrame, shop: str, k: int = 100) -> DataFrame:
@@ -157,7 +162,7 @@ def approx_product_uv(events: DataFrame, shop: str, rsd: float = APPROX_RSD) ->
         .withColumn("uv", F.greatest(F.col("uv"), F.lit(1)))
         .transform(lambda df: _tag(df, shopId=shop, statisType=STATIS_SHOP_PRODUCT))
         .select(*PRODUCT_COLUMNS)
-        .orderBy(F.desc("uv"), F.desc("pv"))
+        .orderBy(*most_visited_first())
     )
 
 

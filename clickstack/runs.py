@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstack.functions import timeframes as TF
 from clickstack.functions.documents import report_document
-from clickstack.functions.text import parse_pair_line
 from clickstack.operators import aggregates, filters, joins, segmentation
 from clickstack.params import RunParams, parse_instant
 from clickstack.plans import behavior as B
@@ -286,12 +285,12 @@ def location_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Word frequencies, written as ``(word,count)`` lines and read back from them."""
-    counts = text.word_count(tables.text_lines(spark, folder))
+    """Word frequencies, also written as ``(word,count)`` text lines."""
     out = scratch_path(spark, "word-count")
-    files.text_sink(text.word_count_lines(counts), out)
-    word, count = parse_pair_line("value")
-    return files.text_scan(spark, out).select(word.alias("word"), count.alias("count"))
+    files.parquet_sink(text.word_count(tables.text_lines(spark, folder)), f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    files.text_sink(text.word_count_lines(counts), f"{out}/lines")
+    return counts
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,8 +334,7 @@ def text_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines registered as a persistent catalog table and read by name."""
-    location = scratch_path(spark, "catalog-order-lines")
-    catalog.register_table(spark, tables.order_lines(spark, folder), ORDER_LINES_TABLE, location)
+    catalog.register_table(spark, ORDER_LINES_TABLE, tables.table_path(folder, "order_lines"))
     return catalog.catalog_scan(spark, ORDER_LINES_TABLE)
 
 

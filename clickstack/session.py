@@ -8,6 +8,7 @@ points live below it, so that they survive the loss of any executor.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -42,9 +43,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged data.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the folder set with
-    ``SparkContext.setCheckpointDir``).  Only when neither is set, as in a local
-    test session, a private folder is created and registered as the session's
-    checkpoint folder.
+    ``SparkContext.setCheckpointDir``); a cluster session without either is an
+    error.  Only a local session gets a private folder, which is registered as the
+    session's checkpoint folder.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -52,6 +53,9 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     key = id(spark.sparkContext)
     if key not in _LOCAL_ROOTS:
         root = tempfile.mkdtemp(prefix="clickstack-work-")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def register_table(spark: SparkSession, df: DataFrame, name: str, location: str) -> None:
-    """Stores ``df`` as the persistent table ``name`` with its files at ``location``.
+def register_table(spark: SparkSession, name: str, location: str) -> None:
+    """Names the Parquet data at ``location`` as the persistent table ``name``, without copying it.
 
-    The table is external: its data stays at ``location`` and a metastore-backed
-    catalog (``enableHiveSupport``) keeps the definition across sessions.
+    The table is external: dropping or replacing it leaves the files alone, and a
+    metastore-backed catalog (``enableHiveSupport``) keeps the definition across sessions.
     """
-    df.write.mode("overwrite").option("path", location).saveAsTable(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source="parquet")
 
 
 def catalog_scan(spark: SparkSession, name: str) -> DataFrame:

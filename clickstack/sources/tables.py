@@ -68,12 +68,12 @@ def write_events_by_day(events: DataFrame, path: str, mode: str = "errorifexists
 
     Rows are range-partitioned by day and event time, then sorted by event
     time, so each task writes one or two day folders, a busy day is spread over
-    several tasks and files, and each file covers a narrow time range that
+    several tasks and files (as are events without a time, by a hash of their id), and each file covers a narrow time range that
     Parquet statistics can skip.
     """
     (
         events.withColumn(EVENT_DAY, local_date("createTime", "UTC"))
-        .repartitionByRange(EVENT_DAY, "createTime")
+        .repartitionByRange(EVENT_DAY, "createTime", F.xxhash64("_id"))
         .sortWithinPartitions(EVENT_DAY, "createTime")
         .write.mode(mode)
         .partitionBy(EVENT_DAY)
