@@ -22,12 +22,6 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
-# Text patterns: a day, a 24-hour date-time, and the weekday-first form of
-# Java's Date.toString (the zone's short name goes between time and year).
-DAY_PATTERN = "yyyy-MM-dd"
-DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-LONG_PATTERN_HEAD = "EEE MMM dd HH:mm:ss"
-
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -159,21 +153,23 @@ def zone_short_name(ts: str | Column, tz: str) -> Column:
 
 def day_text(ts: str | Column, tz: str) -> Column:
     """``yyyy-MM-dd`` of the instant in the zone."""
-    return F.date_format(local_wall_time(ts, tz), DAY_PATTERN)
+    return F.substring(datetime_text(ts, tz), 1, 10)
 
 
 def datetime_text(ts: str | Column, tz: str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` (24-hour clock) of the instant in the zone."""
-    return F.date_format(local_wall_time(ts, tz), DATETIME_PATTERN)
+    """``yyyy-MM-dd HH:mm:ss`` (24-hour clock) of the instant in the zone, whatever the session's zone."""
+    return F.substring(local_wall_time(ts, tz).cast("string"), 1, 19)
 
 
 def long_text(ts: str | Column, tz: str) -> Column:
     """Weekday-first text: ``Sun Nov 01 00:34:17 UTC 2026``."""
-    wall = local_wall_time(ts, tz)
+    day, wall = local_date(ts, tz), datetime_text(ts, tz)
     text = F.concat_ws(
         " ",
-        F.date_format(wall, LONG_PATTERN_HEAD),
+        F.dayname(day),
+        F.monthname(day),
+        F.substring(wall, 9, 11),
         zone_short_name(ts, tz),
-        F.date_format(wall, "yyyy"),
+        F.substring(wall, 1, 4),
     )
     return F.when(col_of(ts).isNotNull(), text)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +37,17 @@ def assemble_features(sales: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Segmentation:
-    model: KMeansModel
     centres: list[tuple[float, float]]  # in cluster-number order
-    relabel: list[int]  # model index -> cluster number
 
-    def cluster_column(self, raw: str = "raw_prediction") -> Column:
-        mapping = F.array(*[F.lit(n) for n in self.relabel])
-        return F.element_at(mapping, F.col(raw) + 1).cast("int")
+    def nearest(self, features: str = "features") -> Column:
+        """Number of the nearest centre; of equally near ones the lowest."""
+        point = F.col(features)
+        distances = [
+            F.struct(((point[0] - q) * (point[0] - q) + (point[1] - a) * (point[1] - a)).alias("distance"),
+                     F.lit(number).alias("number"))
+            for number, (q, a) in enumerate(self.centres)
+        ]
+        return F.array_min(F.array(*distances))["number"]
 
 
 def _vectors(features: DataFrame) -> DataFrame:
@@ -57,18 +61,13 @@ def fit(features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = S
     kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_vec", predictionCol="raw_prediction",
                     distanceMeasure="euclidean")
     model = kmeans.fit(_vectors(features))
-    raw = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    order = sorted(range(len(raw)), key=lambda i: (raw[i][1], raw[i][0], i))
-    relabel = [0] * len(raw)
-    for number, index in enumerate(order):
-        relabel[index] = number
-    return Segmentation(model=model, centres=[raw[i] for i in order], relabel=relabel)
+    centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    return Segmentation(sorted(centres, key=lambda c: (c[1], c[0])))
 
 
 def assign(features: DataFrame, segmentation: Segmentation) -> DataFrame:
-    """Adds ``prediction``: the cluster number of the nearest centre."""
-    scored = segmentation.model.transform(_vectors(features))
-    return scored.withColumn("prediction", segmentation.cluster_column()).drop("_q", "_a", "_vec", "raw_prediction")
+    """Adds ``prediction``: the cluster number of the nearest centre, ties to the lower number."""
+    return features.withColumn("prediction", segmentation.nearest())
 
 
 def centres_frame(spark: SparkSession, segmentation: Segmentation, assigned: DataFrame) -> DataFrame:

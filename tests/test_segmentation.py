@@ -33,6 +33,13 @@ def test_fewer_distinct_points_give_fewer_segments(spark):
     assert {r.prediction for r in segmentation.assign(features, fitted).collect()} <= {0, 1}
 
 
+def test_equally_near_centres_give_the_lower_number(spark):
+    features = segmentation.assemble_features(_sales(spark, [(1, "0"), (2, "0"), (3, "0")]))
+    segments = segmentation.Segmentation([(0.0, 0.0), (2.0, 0.0), (4.0, 0.0)])
+    rows = segmentation.assign(features, segments).collect()
+    assert {r.locationid: r.prediction for r in rows} == {"L0": 0, "L1": 1, "L2": 1}
+
+
 def test_null_total_fails(spark):
     df = spark.createDataFrame([("L1", None, Decimal("1.00"))],
                                "locationid string, totalqty bigint, totalamount decimal(28,2)")

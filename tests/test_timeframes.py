@@ -38,6 +38,22 @@ def test_long_text_in_zones(spark):
     assert row.d == "2026-11-01 08:34:17"
 
 
+def test_time_text_does_not_depend_on_the_session_zone(spark):
+    # New York skips 02:30 on this day.
+    instant = TF.instant_lit(datetime(2026, 3, 8, 2, 30, tzinfo=timezone.utc))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            row = spark.range(1).select(instant.alias("t")).select(
+                TF.day_text("t", "UTC").alias("day"), TF.datetime_text("t", "UTC").alias("time"),
+                TF.long_text("t", "UTC").alias("long")).first()
+            assert (row.day, row.time, row.long) == (
+                "2026-03-08", "2026-03-08 02:30:00", "Sun Mar 08 02:30:00 UTC 2026")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_epoch_and_object_id(spark):
     df = spark.createDataFrame([("6ae698fa000041dc22000000", datetime(2026, 11, 1, 1, 42, 14, 500000,
                                                                         tzinfo=timezone.utc))],
