@@ -22,6 +22,7 @@ import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -35,32 +36,40 @@ from clickstack.llm.staging import staged
 
 #: Most chunks whose ids a task remembers.
 REMEMBERED = 600_000
+#: Words that are encoded as one text.
+LINE = 500
 PUNCTUATION = ".,;:!?%*#$&)(-"
 
 
-class ChunkIds(dict):
+class ChunkIds:
     """Token ids by chunk of text, as bytes of little-endian 32-bit numbers.
 
     For tokenizers that split at white space and between letters and punctuation,
     and that ignore case.  Each chunk is then encoded once, and chunks that differ
-    in the case of A-Z or in final punctuation share the work.
+    in the case of A-Z or in final punctuation share the work.  New words are encoded
+    many at a time and told apart by the tokens that end a word.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        #: By token id, whether the token ends a word.
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def of_text(self, text: str) -> bytes:
         chunks = text.replace("\n", " ").split(" ")
-        new = {c for c in set(chunks) if c not in self}
+        distinct = set(chunks)
+        new = distinct.difference(self.known)
         if new:
-            if len(self) > REMEMBERED:
-                self.clear()
-                new = set(chunks)
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+                new = distinct
             self.learn(new)
-        return b"".join(map(self.__getitem__, chunks))
+        return b"".join(map(self.known.__getitem__, chunks))
 
     def learn(self, chunks: set[str]) -> None:
         parts = {}
@@ -69,19 +78,33 @@ class ChunkIds(dict):
             if not stem[-1:].isalpha():
                 stem = chunk
             parts[chunk] = (stem.lower() if stem.isascii() and "<" not in stem else stem, chunk[len(stem) :])
-        self.encode({part for pair in parts.values() for part in pair if part not in self})
+        known = self.known
+        self.encode({part for pair in parts.values() for part in pair if part not in known})
         for chunk, (stem, end) in parts.items():
-            self[chunk] = self[stem] + self[end]
+            known[chunk] = known[stem] + known[end]
 
     def encode(self, chunks: set[str]) -> None:
-        todo = list(chunks)
-        encoded = self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        all_ids = np.fromiter((i for part in ids for i in part), "<u4").tobytes()
-        at = 0
-        for chunk, part in zip(todo, ids):
-            self[chunk] = all_ids[at : at + 4 * len(part)]
-            at += 4 * len(part)
+        words = [c for c in chunks if c.isalpha()]
+        lines = [words[i : i + LINE] for i in range(0, len(words), LINE)]
+        rest = [c for c in chunks if not c.isalpha()]
+        for line, encoded in zip(lines, self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(line):  # a word of letters that the tokenizer takes apart
+                rest += line
+                continue
+            packed, at = ids.tobytes(), 0
+            for word, end in zip(line, (4 * ends).tolist()):
+                self.known[word] = packed[at:end]
+                at = end
+        for chunk, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[chunk] = np.array(encoded.ids, "<u4").tobytes()
+
+
+@lru_cache(maxsize=1)
+def chunk_ids(tokenizer_json: str) -> ChunkIds:
+    """The chunks known so far, shared by the tasks that one Python worker runs."""
+    return ChunkIds(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
@@ -91,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     length, ids_crc32 and, if asked for, ids.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ChunkIds(tokenizer_json)
+        known = chunk_ids(tokenizer_json)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
