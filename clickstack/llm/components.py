@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     between different classes go on, so the links shrink from round to round.
     Every round is written to the shared work folder.
     """
-    open_links = staged(links.where("a != b").select("a", "b"), "links")
+    open_links = staged(links.where("a != b").select("a", "b").distinct(), "links")
     nodes = open_links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     classes = nodes.withColumn("class_id", F.col("id"))
     while True:
@@ -24,11 +24,11 @@ def components(links: DataFrame) -> DataFrame:
         moves = staged(nearest.where("new < old"), "class-moves")
         if not moves.limit(1).count():
             return staged(classes, "classes")
-        classes = _moved(classes, moves, "class_id")
-        open_links = staged(_moved(_moved(open_links, moves, "a"), moves, "b").where("a != b").distinct(), "links")
+        classes = moved(classes, moves, "class_id")
+        open_links = staged(moved(moved(open_links, moves, "a"), moves, "b").where("a != b").distinct(), "links")
 
 
-def _moved(df: DataFrame, moves: DataFrame, column: str) -> DataFrame:
+def moved(df: DataFrame, moves: DataFrame, column: str) -> DataFrame:
     """``df`` with the ids of a column replaced where they moved."""
     return df.join(moves.withColumnRenamed("old", column), column, "left").withColumn(
         column, F.coalesce("new", column)).drop("new").select(df.columns)
