@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstack.llm.staging import staged
-from clickstack.llm.word_codes import KNOWN, as_bytes, mix, window_codes
+from clickstack.llm.word_codes import as_bytes, coded_words, mix, window_codes
 
 MESSAGE = "level int, bucket int, block long, codes binary, owners binary"
 ANSWER = "level int, bucket int, block long, bits binary"
@@ -39,12 +39,12 @@ class Block:
     def __init__(self, doc_ids, texts, first: int, window: int):
         order = np.argsort(np.array(doc_ids, "i8"), kind="stable")
         self.doc_ids = np.array(doc_ids, "i8")[order]
-        self.words = [(texts[i].as_py() or "").encode().split() for i in order]
-        counts = np.array([len(w) for w in self.words], "i8")
-        self.ends = np.cumsum(counts)
-        self.starts = self.ends - counts
-        parts = [KNOWN.of_words(w) for w in self.words]
-        self.words_codes = np.concatenate(parts) if parts else np.zeros(0, "u8")
+        self.texts = [(texts[i].as_py() or "").encode() for i in order]
+        starts, self.words_codes = coded_words(b"\n".join(self.texts))
+        text_ends = np.cumsum([len(t) + 1 for t in self.texts], dtype="i8")
+        self.ends = np.searchsorted(starts, text_ends)
+        self.starts = np.concatenate([[0], self.ends[:-1]]).astype("i8")
+        counts = self.ends - self.starts
         self.length, self.window = first, window
         self.codes = window_codes(self.words_codes, first)
         #: Number of words from each word to its document's end.
@@ -194,8 +194,8 @@ def without_repeats(
         block, given = rebuilt(table, answers.to_pylist(), levels)
         gone = block.removed(given.get(levels, {}), buckets)
         texts = []
-        for words, start, end in zip(block.words, block.starts, block.ends):
-            here = gone[start:end]
+        for text, start, end in zip(block.texts, block.starts, block.ends):
+            words, here = text.split(), gone[start:end]
             texts.append(b" ".join([w for w, g in zip(words, here) if not g] if here.any() else words))
         totals = [int(gone[s:e].sum()) for s, e in zip(block.starts, block.ends)]
         return pa.table({
