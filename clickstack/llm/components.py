@@ -16,16 +16,17 @@ def components(links: DataFrame) -> DataFrame:
     Every round is written to the shared work folder.
     """
     open_links = staged(links.where("a != b").select("a", "b").distinct(), "links")
+    if open_links.isEmpty():
+        return open_links.toDF("id", "class_id")
     nodes = open_links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     classes = nodes.withColumn("class_id", F.col("id"))
-    while True:
+    while not open_links.isEmpty():
         ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
         nearest = open_links.select(ends.alias("e")).groupBy(F.col("e.a").alias("old")).agg(F.min("e.b").alias("new"))
         moves = staged(nearest.where("new < old"), "class-moves")
-        if not moves.limit(1).count():
-            return staged(classes, "classes")
         classes = moved(classes, moves, "class_id")
         open_links = staged(moved(moved(open_links, moves, "a"), moves, "b").where("a != b").distinct(), "links")
+    return staged(classes, "classes")
 
 
 def moved(df: DataFrame, moves: DataFrame, column: str) -> DataFrame:
