@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 K = 3
 MAX_ITER = 20
 SEED = 20
+#: Points are dealt into so many partitions before fitting, whatever the session's settings.
+FIT_PARTITIONS = 32
 QTY = "totalqty"
 AMOUNT = "totalamount"
 
@@ -57,7 +59,12 @@ def _vectors(features: DataFrame) -> DataFrame:
 
 
 def fit(features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED) -> Segmentation:
-    """Fits k-means (squared Euclidean) to the ``features`` column."""
+    """Fits k-means (squared Euclidean) to the ``features`` column.
+
+    The random start depends on where each point lies, so points are dealt and sorted by
+    value first; the same points then give the same centres, however they are stored.
+    """
+    features = features.select("features").repartition(FIT_PARTITIONS, "features").sortWithinPartitions("features")
     kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_vec", predictionCol="raw_prediction",
                     distanceMeasure="euclidean")
     model = kmeans.fit(_vectors(features))

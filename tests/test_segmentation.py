@@ -40,6 +40,13 @@ def test_equally_near_centres_give_the_lower_number(spark):
     assert {r.locationid: r.prediction for r in rows} == {"L0": 0, "L1": 1, "L2": 1}
 
 
+def test_centres_do_not_depend_on_partitioning(spark):
+    points = [(i * 37 % 101, str(i * i % 977)) for i in range(300)]
+    features = segmentation.assemble_features(_sales(spark, points))
+    few, many = (segmentation.fit(features.repartition(n), seed=1).centres for n in (3, 16))
+    assert [x for c in few for x in c] == pytest.approx([x for c in many for x in c])
+
+
 def test_null_total_fails(spark):
     df = spark.createDataFrame([("L1", None, Decimal("1.00"))],
                                "locationid string, totalqty bigint, totalamount decimal(28,2)")
