@@ -3,7 +3,9 @@
 Markup is stripped first: every block element gives a line, and an element that
 never belongs to an article (menus, forms, scripts, adverts and so on) gives empty
 lines.  Text lengths are then summed over a sliding window of lines.  The text
-starts where the sums surge and ends where they dive; what lies between is kept.
+starts where the sums first surge and ends where they last dive; every line between
+is kept.  Article elements are only a hint, as some pages use them for teasers or
+comments: an article is never cut in two, but text outside it counts as well.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ MARKS = frozenset(
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 #: Lines in a window, and the empty lines that a dropped element leaves.
 WINDOW = 3
+#: Characters of a full line. A window of longer lines does not raise what other text must reach.
+FULL_LINE = 100
 
 
 def is_dropped(name: str, attributes: str, in_article: bool) -> bool:
@@ -54,17 +58,17 @@ def is_dropped(name: str, attributes: str, in_article: bool) -> bool:
     )
 
 
-def lines_of(page: str) -> list[tuple[str, bool]]:
-    """The page's lines without markup, each with whether an article element holds it."""
-    lines: list[tuple[str, bool]] = []
+def lines_of(page: str) -> list[tuple[str, int]]:
+    """The page's lines without markup, each with the number of the outermost article element that holds it, or 0."""
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    articles = at = 0
+    articles = number = at = 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, articles > 0))
+            lines.append((text, number if articles else 0))
 
     while match := MARKUP.search(page, at):
         parts.append(page[at : match.start()])
@@ -77,11 +81,12 @@ def lines_of(page: str) -> list[tuple[str, bool]]:
         if not match[1] and name not in VOID and is_dropped(name, match[3], articles > 0):
             if name not in INLINE:
                 end_line()
-                lines.extend([("", articles > 0)] * WINDOW)
+                lines.extend([("", number if articles else 0)] * WINDOW)
             at = end_of(page, name, at)
             continue
         end_line()
         if name in ARTICLE:
+            number += not articles
             articles = max(0, articles + (-1 if match[1] else 1))
     parts.append(page[at:])
     end_line()
@@ -105,28 +110,31 @@ def end_of(page: str, name: str, at: int) -> int:
 
 
 def main_text(page: str | None, surge: float = 0.2) -> str:
-    """The article of a page, its blocks joined by an empty line; empty if there is none.
+    """The main text of a page, its blocks joined by an empty line; empty if there is none.
 
-    Where the page marks an article, only its lines count.  Otherwise the text is
-    every stretch of lines between a surge, where the windowed sum of lengths
-    rises above ``surge`` times its peak, and the dive to nothing around it.
+    The windowed sum of lengths surges where it rises above ``surge`` times its peak, or
+    times a window of full lines if the peak is higher.  The text reaches from the rise
+    from nothing before the first surge to the dive to nothing after the last one, and to
+    the ends of the articles in which these lie.
     """
     lines = lines_of(page or "")
-    if any(text and inside for text, inside in lines):
-        return "\n\n".join(text for text, inside in lines if text and inside)
     lengths = [0] * (WINDOW - 1) + [len(text) for text, _ in lines] + [0] * (WINDOW - 1)
     sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths) - WINDOW + 1)]
-    least = surge * max(sums, default=0)
-    kept: list[str] = []
-    start = 0
-    while start < len(sums):
-        dive = start
-        while dive < len(sums) and sums[dive]:
-            dive += 1
-        if max(sums[start:dive], default=0) > least:
-            kept += [text for text, _ in lines[start : dive - WINDOW + 1] if text]
-        start = dive + 1
-    return "\n\n".join(kept)
+    least = surge * min(max(sums, default=0), WINDOW * FULL_LINE)
+    surges = [i for i, length in enumerate(sums) if length > least]
+    if not surges:
+        return ""
+    start, dive = surges[0], surges[-1] + 1
+    while start and sums[start - 1]:
+        start -= 1
+    while dive < len(sums) and sums[dive]:
+        dive += 1
+    end = dive - WINDOW + 1
+    while start and lines[start][1] and lines[start - 1][1] == lines[start][1]:
+        start -= 1
+    while end < len(lines) and lines[end - 1][1] and lines[end][1] == lines[end - 1][1]:
+        end += 1
+    return "\n\n".join(text for text, _ in lines[start:end] if text)
 
 
 def extract(pages: DataFrame) -> DataFrame:
