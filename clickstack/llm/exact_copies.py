@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstack.llm.staging import shuffle_width, staged
+from clickstack.llm.staging import shuffle_width, staged, with_row_ids
 from clickstack.session import scratch_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -60,24 +60,35 @@ class DigestIndex:
 def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Every document with the document that stays for its text.
 
-    Takes ``doc_id`` (unique) and ``text``; other columns are ignored.  Returns
+    Takes ``doc_id`` and ``text``; other columns are ignored.  Returns
     doc_id, digest, keep_id, group_size (documents of this batch with the text)
     and kept.  Within a batch the largest doc_id of equal texts stays; a text
     that the index knows from an earlier batch keeps that batch's document, and
-    no document of this batch stays for it.  Null and empty texts are equal.
+    no other document of this batch stays for it.  Null and empty texts are equal.
+    Of rows with the same doc_id and text one stays; a null doc_id stays only where
+    no other document has the text.
     """
-    digests = staged(docs.select("doc_id", text_digest("text").alias("digest")), "digests")
-    groups = staged(
-        digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")),
-        "digest-groups",
-    )
-    index.add(groups)
+    return _copies(docs.withColumn("row_id", F.monotonically_increasing_id()), index).drop("row_id")
+
+
+def _copies(rows: DataFrame, index: DigestIndex) -> DataFrame:
+    """``find_copies`` for documents with a row_id, which it returns as well."""
+    digests = staged(rows.select("row_id", "doc_id", text_digest("text").alias("digest")), "digests")
+    groups = digests.groupBy("digest").agg(
+        F.max(F.struct("doc_id", "row_id")).alias("last"), F.count("*").alias("group_size"))
+    known = index.entries().select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("known"))
     owners = staged(
-        groups.select("digest", "group_size").join(index.entries().hint("merge"), "digest"), "digest-owners"
+        groups.join(known.hint("merge"), "digest", "left").select(
+            "digest", "group_size", "last", F.col("known").isNull().alias("new"),
+            F.when(F.col("known"), F.col("known_id")).otherwise(F.col("last.doc_id")).alias("keep_id")),
+        "digest-owners",
     )
+    index.add(owners.where("new"))
+    is_last = F.col("row_id") == F.col("last.row_id")
+    stays_again = F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False))
+    kept = F.when(F.col("new") | (F.col("last.doc_id") == F.col("keep_id")), is_last).otherwise(stays_again)
     return digests.join(owners, "digest").select(
-        "doc_id", "digest", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept")
-    )
+        "row_id", "doc_id", "digest", "keep_id", "group_size", kept.alias("kept"))
 
 
 def new_index(spark: SparkSession, like: DataFrame) -> DigestIndex:
@@ -87,5 +98,6 @@ def new_index(spark: SparkSession, like: DataFrame) -> DigestIndex:
 
 def without_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = find_copies(docs, index).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_ids(docs)
+    kept = _copies(rows, index).where("kept").select("row_id")
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)

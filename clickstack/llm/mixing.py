@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstack.llm.numbering import numbered
-from clickstack.llm.staging import staged, word_count
+from clickstack.llm.staging import staged, with_row_ids, word_count
 
 #: Steps of size classes to a doubling of the size; sizes below 2**64 have fewer than CLASSES.
 CLASSES_PER_DOUBLING, CLASSES = 8, 512
@@ -69,6 +69,7 @@ def mixing_plan(
     max_repeats: int = 3,
     offset: float = 0.4375,
     max_sources: int = 10_000,
+    row_id: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -77,10 +78,12 @@ def mixing_plan(
     by code point, null last.  The table of sources is held by the driver and sent
     to all tasks, so more than ``max_sources`` sources are an error.  ``offset``
     (a multiple of 1/1024, so that sums stay exact) is the one random start; the
-    same offset gives the same mix.  An empty table gives no rows.
+    same offset gives the same mix.  An empty table gives no rows.  ``row_id`` names a
+    column that tells rows with the same doc_id apart; it is returned as well.
     """
     spark = docs.sparkSession
-    sizes = staged(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    row = [row_id] if row_id else []
+    sizes = staged(docs.select(*row, "doc_id", "source", word_count("text").alias("size")), "sizes")
     found = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).limit(max_sources + 1).collect()
     if len(found) > max_sources:
         raise ValueError(f"more than {max_sources} sources")
@@ -98,11 +101,11 @@ def mixing_plan(
         F.count("*").alias("rows"), F.sum("size").alias("words"), F.first(size_class).alias("size_class"))
     line = classes.groupBy("source_no").applyInPandas(
         lambda of_source: lay_out(of_source, offset, max_repeats), "cell long, start double, rate double")
-    placed = numbered(rows, "cell", ["doc_id"]).join(F.broadcast(line), "cell")
+    placed = numbered(rows, "cell", ["doc_id"], last=row).join(F.broadcast(line), "cell")
     begin = F.col("start") + F.col("n") * F.col("rate") + F.lit(offset)
     end = F.col("start") + (F.col("n") + 1) * F.col("rate") + F.lit(offset)
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target",
+        *row, "doc_id", "source", "size", "source_size", "target",
         F.least(F.floor(end) - F.floor(begin), F.lit(max_repeats)).cast("int").alias("copies"),
     )
 
@@ -110,5 +113,6 @@ def mixing_plan(
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as the plan takes it, with all its columns."""
     repeats = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    taken = mixing_plan(docs, **options).where("copies > 0").select("doc_id", repeats).select("doc_id")
-    return docs.join(taken, "doc_id").select(docs.columns)
+    rows = with_row_ids(docs)
+    taken = mixing_plan(rows, row_id="row_id", **options).where("copies > 0").select("row_id", repeats).select("row_id")
+    return rows.join(taken, "row_id").select(docs.columns)

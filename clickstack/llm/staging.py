@@ -22,6 +22,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` written once with a ``row_id`` that is unique and never null, whatever its columns hold.
+
+    Rows that repeat each other, or have no doc_id, can then be kept or left out one by one.
+    """
+    return staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+
+
 def word_count(text: str) -> Column:
     """Number of words of a text column; 0 where it is null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
