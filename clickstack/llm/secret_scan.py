@@ -2,9 +2,9 @@
 
 Candidates are found by patterns in plain DataFrame operations.  A value that
 stands in documents of many owners is a copied example; one that a single owner
-uses looks live.  So values are counted by distinct owner and distinct document
-over the whole corpus, and that decides about the long random-looking strings
-which no pattern names.
+uses looks live, however many documents it stands in.  So the owners of every value
+are counted over the whole corpus, and that decides about the long random-looking
+strings which no pattern names.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """One row per candidate: doc_id, owner, kind (place in KINDS), start, end, value."""
+    """One row per candidate: doc_id, owner, digest (of the whole text), kind (place in KINDS), start, end, value."""
     likely = docs.where(F.col("text").rlike(QUICK))
     kinds = [
         F.filter(matches(F.col("text"), ASSIGN, 2), lambda m: F.char_length(m["value"]) >= 6),
@@ -64,15 +64,16 @@ def candidates(docs: DataFrame) -> DataFrame:
     def labelled(kind: int, found: Column) -> Column:
         return F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"], m["end"], m["value"]))
 
-    return likely.select("doc_id", "owner", F.explode(F.concat(*map(labelled, range(len(kinds)), kinds))).alias("c")).select("doc_id", "owner", "c.*")
+    found = F.explode(F.concat(*map(labelled, range(len(kinds)), kinds))).alias("c")
+    return likely.select("doc_id", "owner", F.xxhash64("text").alias("digest"), found).select("doc_id", "owner", "digest", "c.*")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2, max_documents: int = 20) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2) -> DataFrame:
     """The secrets of every whole text: doc_id and spans.
 
     Takes ``doc_id``, ``text`` and the ``owner`` column.  A span has kind, start, end,
-    owners, documents and live: whether at most ``max_owners`` owners and
-    ``max_documents`` documents hold the value.  Named secrets (assign, access, hex) are
+    owners, documents (equal texts count once) and live: whether at most
+    ``max_owners`` owners hold the value.  Named secrets (assign, access, hex) are
     always returned; opaque strings only where they look live and no named span
     overlaps them.  Null owners count as one owner.  Texts without secrets,
     null and empty texts have an empty array.  Spans come by start, then kind.
@@ -83,12 +84,11 @@ def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2, ma
     )
     spread = staged(
         found.groupBy("value").agg(
-            F.count_distinct("owner").alias("owners"), F.count_distinct("doc_id").alias("documents")
+            F.count_distinct("owner").alias("owners"), F.count_distinct("digest").alias("documents")
         ),
         "secret-owners",
     )
-    live = (F.col("owners") <= max_owners) & (F.col("documents") <= max_documents)
-    judged = found.join(spread, "value").withColumn("live", live)
+    judged = found.join(spread, "value").withColumn("live", F.col("owners") <= max_owners)
     spans = judged.groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end", "owners", "documents", "live"))).alias("spans")
     )
