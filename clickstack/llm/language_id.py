@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickstack.llm.staging import sample_of_texts
+
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Words whose scores a task remembers.
@@ -61,8 +63,7 @@ def fit(labelled: DataFrame, max_documents: int = 4000, max_entries: int = 40_00
     model knows no language, and every prediction is undetermined.
     """
     usable = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, max_documents / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = sample_of_texts(usable, max_documents)
 
     def count(batches: Iterator) -> Iterator:
         for batch in batches:

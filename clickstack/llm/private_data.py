@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstack.llm.staging import sample_of_texts
+
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 
@@ -166,8 +168,7 @@ def fit(docs: DataFrame, max_documents: int = 20_000, max_shapes: int = 20_000)
     one pass over the sample is enough; only the ``max_shapes`` most frequent shapes are kept.
     """
     telling = docs.where(F.col("text").rlike("[0-9@]")).select("text")
-    share = min(1.0, max_documents / max(1, telling.count()))
-    sample = telling.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = sample_of_texts(telling, max_documents)
 
     def count(batches: Iterator) -> Iterator:
         for batch in batches:

@@ -30,6 +30,15 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
     return staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
 
 
+def sample_of_texts(docs: DataFrame, wanted: int) -> DataFrame:
+    """About ``wanted`` rows chosen by a hash of ``text``, or all if there are no more; never empty if ``docs`` is not."""
+    digest = F.xxhash64("text")
+    total, least = docs.agg(F.count("*"), F.min(digest)).first()
+    if total <= wanted:
+        return docs
+    return docs.where(digest <= F.lit(max(least, (wanted << 64) // total - (1 << 63))))
+
+
 def word_count(text: str) -> Column:
     """Number of words of a text column; 0 where it is null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
