@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstack.llm.staging import shuffle_width, staged, with_row_ids
+from clickstack.llm.staging import keyed, shuffle_width, staged
 from clickstack.session import scratch_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -50,6 +50,10 @@ class DigestIndex:
     def entries(self) -> DataFrame:
         return self.spark.table(self.table)
 
+    def close(self) -> None:
+        """Forgets the session's name for the index; the files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def add(self, groups: DataFrame) -> None:
         """Appends those (digest, keep_id) rows whose digest the index lacks; digests must be distinct."""
         known = self.entries().select("digest").hint("merge")
@@ -68,7 +72,7 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     Of rows with the same doc_id and text one stays; a null doc_id stays only where
     no other document has the text.
     """
-    return _copies(docs.withColumn("row_id", F.monotonically_increasing_id()), index).drop("row_id")
+    return _copies(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text"), index).drop("row_id")
 
 
 def _copies(rows: DataFrame, index: DigestIndex) -> DataFrame:
@@ -97,7 +101,7 @@ def new_index(spark: SparkSession, like: DataFrame) -> DigestIndex:
 
 
 def without_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    rows = with_row_ids(docs)
-    kept = _copies(rows, index).where("kept").select("row_id")
-    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
+    """The documents that stay, with all their columns; nothing in the result reads the index."""
+    rows = keyed(docs)
+    kept = _copies(rows.select(F.col("key").alias("row_id"), "row.doc_id", "row.text"), index).where("kept")
+    return rows.join(kept.select(F.col("row_id").alias("key")), "key", "left_semi").select("row.*")

@@ -8,19 +8,20 @@ which any of its groups was seen gives the score, as the mean over those groups.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstack.llm.staging import sample_of_texts
+from clickstack.llm.staging import sample_of_each
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: A letter and the letters and marks after it.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNDETERMINED = "und"
 #: Words whose scores a task remembers.
 REMEMBERED = 1 << 18
@@ -55,7 +56,7 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, max_documents: int = 4000, max_entries: int = 40_000, longest: int = 4) -> LanguageModel:
-    """Learns from ``text`` and ``lang`` of about ``max_documents`` documents, chosen by a hash of their text.
+    """Learns from ``text`` and ``lang`` of about ``max_documents`` documents, as many of each language, chosen by a hash of their text.
 
     Rows with a null text or lang are left out.  For each language the
     ``max_entries`` most frequent words and as many letter groups are kept, which
@@ -63,7 +64,7 @@ def fit(labelled: DataFrame, max_documents: int = 4000, max_entries: int = 40_00
     model knows no language, and every prediction is undetermined.
     """
     usable = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sample = sample_of_texts(usable, max_documents)
+    sample = sample_of_each(usable, "lang", max_documents)
 
     def count(batches: Iterator) -> Iterator:
         for batch in batches:
@@ -103,15 +104,15 @@ def _model(rows: list, longest: int) -> LanguageModel:
     return LanguageModel(languages, words, groups, np.array(scores), longest)
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The language of every whole text: doc_id, lang_pred and score.
+def predicted(text: str, model: LanguageModel) -> Column:
+    """(lang_pred, score) of a text column.
 
     ``score`` is the language's share when the scores of all words are turned into
     probabilities (equal beforehand).  A null text, one without letters, or a model
     without languages gives ``und`` and 0.  Equal scores go to the first language
     by code point.
     """
-    def label(batches: Iterator) -> Iterator:
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = np.zeros((REMEMBERED, max(1, len(model.languages))))
         places: dict[str, int] = {}
 
@@ -122,7 +123,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         for batch in batches:
             found = []
-            for text in batch["text"]:
+            for text in batch:
                 words = LETTERS.findall(text.lower()) if text else []
                 if not words or not model.languages:
                     found.append((UNDETERMINED, 0.0))
@@ -136,10 +137,11 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 odds = np.exp(total - total.max())
                 best = int(total.argmax())
                 found.append((model.languages[best], float(odds[best] / odds.sum())))
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "lang_pred": [x[0] for x in found],
-                "score": [x[1] for x in found],
-            })
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+
+    return F.pandas_udf(label, "lang_pred string, score double")(text)
 
-    return docs.select("doc_id", "text").mapInPandas(label, "doc_id long, lang_pred string, score double")
+
+def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The language of every whole text: doc_id, lang_pred and score, as ``predicted`` gives them."""
+    return docs.select("doc_id", predicted("text", model).alias("found")).select("doc_id", "found.*")

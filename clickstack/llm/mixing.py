@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstack.llm.numbering import numbered
-from clickstack.llm.staging import staged, with_row_ids, word_count
+from clickstack.llm.staging import keyed, staged, word_count
 
 #: Steps of size classes to a doubling of the size; sizes below 2**64 have fewer than CLASSES.
 CLASSES_PER_DOUBLING, CLASSES = 8, 512
@@ -113,6 +113,6 @@ def mixing_plan(
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as the plan takes it, with all its columns."""
     repeats = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    rows = with_row_ids(docs)
-    taken = mixing_plan(rows, row_id="row_id", **options).where("copies > 0").select("row_id", repeats).select("row_id")
-    return rows.join(taken, "row_id").select(docs.columns)
+    rows = keyed(docs)
+    plan = mixing_plan(rows.select("key", "row.doc_id", "row.source", "row.text"), row_id="key", **options)
+    return rows.join(plan.where("copies > 0").select("key", repeats).select("key"), "key").select("row.*")

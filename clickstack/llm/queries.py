@@ -11,12 +11,15 @@ from clickstack.llm import (
     exact_copies,
     language_id,
     main_text,
+    merkle_manifest,
     mixing,
     near_copies,
     packing,
     private_data,
     repeated_passages,
     secret_scan,
+    similar_sets,
+    spelling_variants,
     vector_search,
 )
 
@@ -75,7 +78,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays for its text, through a new digest index."""
     docs = table(spark, folder, "documents")
-    return exact_copies.find_copies(docs, exact_copies.new_index(spark, docs)).select(
+    index = exact_copies.new_index(spark, docs)
+    groups = exact_copies.find_copies(docs, index)
+    index.close()
+    return groups.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 
@@ -119,3 +125,24 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return vector_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document among those that share at least four fifths of their five-word runs."""
+    return similar_sets.similar_classes(table(spark, folder, "documents"))
+
+
+def checked_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The digest tree of all documents, checked against a copy in which every second document may have lost its line breaks."""
+    docs = table(spark, folder, "documents")
+    fields = ("doc_id", "source", "lang", "n_chars")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    leaf = merkle_manifest.leaf_digest(*map(F.col, fields), F.col("text"))
+    found = merkle_manifest.leaf_digest(*map(F.col, fields), F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
+    return merkle_manifest.manifest(docs.select("doc_id", "source", leaf.alias("leaf"), found.alias("found")))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word of six letters or more that occurs five times, with planted misspellings."""
+    counts = spelling_variants.word_counts(table(spark, folder, "documents"), shortest=6, noise=199)
+    return spelling_variants.spelling_variants(counts.where("n >= 5"))
