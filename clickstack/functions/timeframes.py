@@ -173,3 +173,8 @@ def long_text(ts: str | Column, tz: str) -> Column:
         F.substring(wall, 1, 4),
     )
     return F.when(col_of(ts).isNotNull(), text)
+
+
+def tells_time(column: str = "createTime") -> Column:
+    """Whether an event time is known: neither null nor that of a clock that was never set (the epoch)."""
+    return F.coalesce(F.unix_micros(column) != 0, F.lit(False))

@@ -1,4 +1,4 @@
-"""Arrival delay of behaviour events.
+"""Quality of behaviour events: how late they arrive, and events that clients sent twice.
 
 A document id's first 8 hex digits are the second the document was stored,
 so ``stored - createTime`` is how late an event arrived.  A daily snapshot
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstack.functions import timeframes as TF
+from clickstack.schemas import BEHAVIOR_COLUMNS
+from clickstack.sources.tables import table_path
 
 HOUR = 3600
 DAY = 86400
@@ -37,3 +39,25 @@ def late_event_profile(events: DataFrame, tz: str) -> DataFrame:
         )
         .select(*PROFILE_COLUMNS)
     )
+
+
+def events_once(events: DataFrame) -> DataFrame:
+    """One row per event, the one with the smallest ``_id``, and how many ``copies`` the event had.
+
+    A client that gets no answer sends its event again, and the copy is stored under a new id.  Rows
+    are one event if they are equal in every other field and tell a time; rows that tell none cannot be told apart from
+    new events and all stay.  The rows of an event are counted where they are read, so an event sent very often is no burden.
+    """
+    fields = [c for c in BEHAVIOR_COLUMNS if c != "_id"]
+    own = F.when(~TF.tells_time(), F.col("_id")).alias("own")
+    return events.groupBy(*fields, own).agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("copies")).select(
+        *BEHAVIOR_COLUMNS, "copies")
+
+
+def remove_client_retries(events: DataFrame, folder: str) -> DataFrame:
+    """Writes the events without retries as the ``user_behaviors`` table of a new folder, and returns them with their copies."""
+    spark = events.sparkSession
+    events_once(events).write.parquet(f"{folder}/copies")
+    once = spark.read.parquet(f"{folder}/copies")
+    once.drop("copies").write.parquet(table_path(folder, "user_behaviors"))
+    return once

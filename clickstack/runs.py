@@ -22,7 +22,7 @@ from clickstack.operators import aggregates, filters, joins, segmentation
 from clickstack.params import RunParams, parse_instant
 from clickstack.plans import behavior as B
 from clickstack.functions.routing import route_partition
-from clickstack.plans import jobs, quality, sales, sql_views, text
+from clickstack.plans import baskets, jobs, quality, sales, sql_views, text, visits
 from clickstack.schemas import BEHAVIOR_COLUMNS, BEHAVIOR_SCHEMA, MESSAGE_SCHEMA, STORE_COLUMNS, TEXT_SCHEMA
 from clickstack.session import scratch_path, work_root
 from clickstack.sinks import files, snapshots
@@ -128,6 +128,21 @@ def identified_views(spark: SparkSession, folder: str) -> DataFrame:
     return B.identified_views(_events(spark, folder))
 
 
+def visitor_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each identified visitor's article views cut into visits at pauses of more than 30 minutes."""
+    return visits.visitor_visits(_events(spark, folder))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Which share of each week's new visitors came back in the weeks after, per app."""
+    return visits.visitor_retention(_events(spark, folder), _params(spark).tz)
+
+
+def remove_client_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Behaviour events with client retries removed, written as an events table, with the number of copies each had."""
+    return quality.remove_client_retries(_events(spark, folder), scratch_path(spark, "events-once"))
+
+
 # --- filters and per-row expressions -----------------------------------------------------------
 
 
@@ -244,6 +259,11 @@ def large_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sales.large_order_lines(tables.order_lines(spark, folder))
 
 
+def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that are often sold together in one order."""
+    return baskets.basket_pairs(tables.order_lines(spark, folder))
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     # Checkpointed so that fitting and labelling see exactly the same rows.
     work_root(spark)
@@ -425,6 +445,16 @@ def delete_yesterday_channel_report(spark: SparkSession, folder: str) -> DataFra
 # --- messages -----------------------------------------------------------------------------------
 
 
+def _lasting(spark: SparkSession, job: str) -> str:
+    """Where a consumer or running report keeps its position and output.
+
+    Below ``spark.clickstack.state`` if that is set, so that the next run goes on from
+    there; otherwise in a folder of its own, which starts at the beginning.
+    """
+    base = spark.conf.get("spark.clickstack.state", "")
+    return f"{base.rstrip('/')}/{job}" if base else scratch_path(spark, job)
+
+
 KAFKA_SERVERS = "spark.clickstack.kafka.servers"
 
 
@@ -460,34 +490,33 @@ def render_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def subscribe_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the access-log and pings topics, consumed as a stream and decoded."""
-    out, checkpoint = scratch_path(spark, "subscribe-out"), scratch_path(spark, "subscribe-checkpoint")
-    M.subscribe_decode(_landed_messages(spark, folder), ["access-log", "pings"], out, checkpoint)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "timestamp", "key", "value")
+    state = _lasting(spark, "subscribe")
+    M.subscribe_decode(_landed_messages(spark, folder), ["access-log", "pings"], f"{state}/records", f"{state}/position")
+    return M.read_records(spark, f"{state}/records", M.DECODED_SCHEMA)
 
 
 def consume_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The access-log topic consumed as a stream, one rendered line per record."""
     topic = spark.conf.get("spark.clickstack.topic", "access-log")
-    out, lines = scratch_path(spark, "consume-out"), scratch_path(spark, "consume-lines")
-    M.consume_topic(_landed_messages(spark, folder, [topic]), topic, out, lines,
-                    scratch_path(spark, "consume-checkpoint"))
-    return spark.read.parquet(out).select("partition", "offset", "key", "value", "line")
+    state = _lasting(spark, f"consume-{topic}")
+    M.consume_topic(_landed_messages(spark, folder, [topic]), topic, f"{state}/records", f"{state}/lines", f"{state}/position")
+    return M.read_records(spark, f"{state}/records", M.LINE_SCHEMA).select("partition", "offset", "key", "value", "line")
 
 
 def access_log_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The access-log topic consumed into typed, validity-flagged access records."""
-    out = scratch_path(spark, "access-records")
-    M.access_log_decode(_landed_messages(spark, folder, ["access-log"]), _params(spark).tz, out,
-                        scratch_path(spark, "access-checkpoint"))
-    return spark.read.parquet(out).select("partition", "offset", "key", "accessTime", "site", "clientIP", "valid")
+    state = _lasting(spark, "access-records")
+    M.access_log_decode(_landed_messages(spark, folder, ["access-log"]), _params(spark).tz, f"{state}/records", f"{state}/position")
+    return M.read_records(spark, f"{state}/records", M.ACCESS_SCHEMA).select(
+        "partition", "offset", "key", "accessTime", "site", "clientIP", "valid")
 
 
 def streaming_access_log_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Hits per client address and local hour, kept from the access-log topic as it arrives."""
-    counts = scratch_path(spark, "hourly-hits")
+    state = _lasting(spark, "hourly-hits")
     M.access_hits_by_hour(_landed_messages(spark, folder, ["access-log"]), _params(spark).tz,
-                          scratch_path(spark, "hourly-records"), counts, scratch_path(spark, "hourly-checkpoint"))
-    return summed_values(spark, counts, M.HOURLY_HITS_SCHEMA, M.HOURLY_HITS_KEYS)
+                          f"{state}/records", f"{state}/hits", f"{state}/position")
+    return summed_values(spark, f"{state}/hits", M.HOURLY_HITS_SCHEMA, M.HOURLY_HITS_KEYS)
 
 
 def route_by_key_suffix(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,39 +550,39 @@ def _event_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_product_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Product popularity kept by a streaming aggregation, after all events have arrived."""
-    out = scratch_path(spark, "stream-product")
-    SR.update_product_views(_event_stream(spark, folder), out, scratch_path(spark, "stream-product-checkpoint"))
-    return SR.product_popularity_view(spark, out, _params(spark).shop)
+    state = _lasting(spark, "stream-product")
+    SR.update_product_views(_event_stream(spark, folder), f"{state}/changes", f"{state}/position")
+    return SR.product_popularity_view(spark, f"{state}/changes", _params(spark).shop)
 
 
 def streaming_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Exact daily traffic kept by a streaming aggregation, after all events have arrived."""
     p = _params(spark)
-    out = scratch_path(spark, "stream-daily")
-    SR.update_daily_views(_event_stream(spark, folder), p.tz, out, scratch_path(spark, "stream-daily-checkpoint"))
-    return SR.daily_traffic_view(spark, out, p.shop)
+    state = _lasting(spark, "stream-daily")
+    SR.update_daily_views(_event_stream(spark, folder), p.tz, f"{state}/changes", f"{state}/position")
+    return SR.daily_traffic_view(spark, f"{state}/changes", p.shop)
 
 
 def streaming_recent_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Recent visitors kept by a streaming aggregation, after all events have arrived."""
-    out = scratch_path(spark, "stream-visitors")
-    SR.update_latest_visits(_event_stream(spark, folder), out, scratch_path(spark, "stream-visitors-checkpoint"))
-    return SR.recent_visitors_view(spark, out, _params(spark).shop)
+    state = _lasting(spark, "stream-visitors")
+    SR.update_latest_visits(_event_stream(spark, folder), f"{state}/changes", f"{state}/position")
+    return SR.recent_visitors_view(spark, f"{state}/changes", _params(spark).shop)
 
 
 def streaming_channel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One app's views per day and channel kept by a streaming aggregation."""
     p = _params(spark)
-    out = scratch_path(spark, "stream-channels")
-    SR.update_channel_counts(_event_stream(spark, folder), p.app, p.tz, out,
-                             scratch_path(spark, "stream-channels-checkpoint"))
-    return SR.channel_counts_view(spark, out, p.app)
+    state = _lasting(spark, "stream-channels")
+    SR.update_channel_counts(_event_stream(spark, folder), p.app, p.tz, f"{state}/changes",
+                             f"{state}/position")
+    return SR.channel_counts_view(spark, f"{state}/changes", p.app)
 
 
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over text lines, after all lines have arrived."""
-    out = scratch_path(spark, "stream-words")
+    state = _lasting(spark, "stream-words")
     lines = tables.stream_table(spark, folder, "text_lines", TEXT_SCHEMA)
-    SR.update_word_counts(lines, out, scratch_path(spark, "stream-words-checkpoint"))
-    return SR.word_counts_view(spark, out)
+    SR.update_word_counts(lines, f"{state}/changes", f"{state}/position")
+    return SR.word_counts_view(spark, f"{state}/changes")
 

@@ -116,6 +116,11 @@ def compact_changes(spark: SparkSession, out_path: str, schema, keys: Sequence[s
     return newest
 
 
+def keep_running(stream_writer, checkpoint: str, every: str) -> StreamingQuery:
+    """Starts from the saved position and looks for new input at the given interval, until the query is stopped."""
+    return stream_writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 def run_to_end(stream_writer, checkpoint: str) -> StreamingQuery:
     """Processes everything available now from the saved position, then stops."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
