@@ -22,7 +22,7 @@ from clickstack.operators import aggregates, filters, joins, segmentation
 from clickstack.params import RunParams, parse_instant
 from clickstack.plans import behavior as B
 from clickstack.functions.routing import route_partition
-from clickstack.plans import baskets, jobs, quality, sales, sql_views, text, visits
+from clickstack.plans import baskets, jobs, quality, recommendations, sales, sql_views, text, visits
 from clickstack.schemas import BEHAVIOR_COLUMNS, BEHAVIOR_SCHEMA, MESSAGE_SCHEMA, STORE_COLUMNS, TEXT_SCHEMA
 from clickstack.session import scratch_path, work_root
 from clickstack.sinks import files, snapshots
@@ -138,6 +138,11 @@ def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
     return visits.visitor_retention(_events(spark, folder), _params(spark).tz)
 
 
+def article_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unread articles for every identified visitor, learned from what all visitors read."""
+    return recommendations.article_recommendations(_events(spark, folder))
+
+
 def remove_client_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour events with client retries removed, written as an events table, with the number of copies each had."""
     return quality.remove_client_retries(_events(spark, folder), scratch_path(spark, "events-once"))
@@ -555,6 +560,14 @@ def streaming_product_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return SR.product_popularity_view(spark, f"{state}/changes", _params(spark).shop)
 
 
+def compact_product_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The product popularity kept below spark.clickstack.state, brought up to date and then stored without old versions."""
+    if not spark.conf.get("spark.clickstack.state", ""):
+        raise ValueError("set spark.clickstack.state to the folder in which the running reports are kept")
+    streaming_product_popularity(spark, folder)
+    return SR.compact_product_views(spark, f"{_lasting(spark, 'stream-product')}/changes", _params(spark).shop)
+
+
 def streaming_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Exact daily traffic kept by a streaming aggregation, after all events have arrived."""
     p = _params(spark)

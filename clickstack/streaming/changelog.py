@@ -13,8 +13,8 @@ A long-running stream's log grows with every micro-batch.
 :func:`compact_changes` writes the current values up to the newest batch as
 one dataset under ``_compacted/upto=<id>``; later reads start from the newest
 complete compaction and read only the batches after it (a partition filter on
-``batch``), so reading stays proportional to recent changes.  Nothing is
-deleted: superseded batches are simply not read any more.
+``batch``), so reading stays proportional to recent changes.
+:func:`empty_superseded` then frees the space of what no reader needs any more.
 
 Record streams without aggregation use :func:`append_new_records`: it keeps
 only records whose key is not in the output yet, looking up existing keys
@@ -116,6 +116,35 @@ def compact_changes(spark: SparkSession, out_path: str, schema, keys: Sequence[s
     return newest
 
 
+def stored_rows(spark: SparkSession, out_path: str, schema) -> DataFrame:
+    """Every row in storage, whatever version of its group it holds."""
+    folder = f"{out_path.rstrip('/')}/{COMPACTED}"
+    rows = spark.read.schema(schema).parquet(out_path).select(*schema.fieldNames())
+    for name in paths.list_children(spark, folder):
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{folder}/{name}"))
+    return rows
+
+
+def empty_superseded(spark: SparkSession, out_path: str, schema) -> None:
+    """Overwrites with nothing all batches and compactions that the newest complete compaction replaces.
+
+    Readers that start after that compaction do not look at them.  Call it when those that started before have ended.
+    If it is broken off, the next call does the rest.
+    """
+    upto = _latest_compaction(spark, out_path)
+    if upto is None:
+        return
+    log = spark.read.schema(_with_batch(schema)).parquet(out_path)
+    nothing = spark.createDataFrame([], schema).coalesce(1)
+    for row in log.where(F.col(BATCH) <= F.lit(upto)).select(BATCH).distinct().collect():
+        nothing.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{BATCH}={row[BATCH]}")
+    folder = f"{out_path.rstrip('/')}/{COMPACTED}"
+    for name in paths.list_children(spark, folder):
+        older = f"{folder}/{name}"
+        if int(name.split("=", 1)[1]) < upto and not spark.read.schema(schema).parquet(older).isEmpty():
+            nothing.write.mode("overwrite").parquet(older)
+
+
 def keep_running(stream_writer, checkpoint: str, every: str) -> StreamingQuery:
     """Starts from the saved position and looks for new input at the given interval, until the query is stopped."""
     return stream_writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()

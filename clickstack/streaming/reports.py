@@ -25,7 +25,14 @@ from clickstack.functions import timeframes as TF
 from clickstack.functions.text import space_tokens
 from clickstack.plans import behavior as B
 from clickstack.schemas import BEHAVIOR_SCHEMA, TEXT_SCHEMA
-from clickstack.streaming.changelog import current_values, run_to_end, write_changes
+from clickstack.streaming.changelog import (
+    compact_changes,
+    current_values,
+    empty_superseded,
+    run_to_end,
+    stored_rows,
+    write_changes,
+)
 
 
 def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,9 +100,15 @@ def update_product_views(events: DataFrame, out: str, checkpoint: str) -> None:
     _run(views.groupBy("appName", "newsId", "userId").agg(F.count(F.lit(1)).alias("views")), out, checkpoint)
 
 
+PRODUCT_STATE_KEYS = ["appName", "newsId", "userId"]
+
+
 def product_popularity_view(spark: SparkSession, out: str, shop: str) -> DataFrame:
     """Current product popularity from the per-user counts: users per (app, item) and their views."""
-    state = current_values(spark, out, PRODUCT_STATE, ["appName", "newsId", "userId"])
+    return _popularity(current_values(spark, out, PRODUCT_STATE, PRODUCT_STATE_KEYS), shop)
+
+
+def _popularity(state: DataFrame, shop: str) -> DataFrame:
     return (
         state.groupBy("appName", "newsId")
         .agg(F.count(F.lit(1)).alias("uv"), F.sum("views").alias("pv"))
@@ -104,6 +117,16 @@ def product_popularity_view(spark: SparkSession, out: str, shop: str) -> DataFra
     )
 
 
+def compact_product_views(spark: SparkSession, out: str, shop: str) -> DataFrame:
+    """Shrinks the report's changes to one row per app, item and user, and returns the report from all rows stored then.
+
+    The running report goes on from its position afterwards.
+    """
+    compact_changes(spark, out, PRODUCT_STATE, PRODUCT_STATE_KEYS)
+    empty_superseded(spark, out, PRODUCT_STATE)
+    return _popularity(stored_rows(spark, out, PRODUCT_STATE), shop)
+
+
 def update_daily_views(events: DataFrame, tz: str, out: str, checkpoint: str) -> None:
     """Streams identified views into per (app, local day, user) view counts; late events count on their own day."""
     views = events.where(P.identified_view())
