@@ -3,28 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
-
-#: Words whose codes a task remembers.
-REMEMBERED = 500_000
-
-
-class WordCodes(dict):
-    """The code of a word given as bytes: its 64-bit XXH3 hash."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
-        return code
-
-    def of_words(self, words: list[bytes]):
-        return np.fromiter(map(self.__getitem__, words), "u8", len(words))
-
-
-#: Shared by the tasks that one Python worker runs.
-KNOWN = WordCodes()
-
 
 def as_bytes(codes):
     """The 8 bytes of every code, lowest first."""
