@@ -21,6 +21,7 @@ setting                             meaning                     default
 ``spark.clickstack.snapshots``      snapshot base folder        below the work folder
 ``spark.clickstack.kafka.servers``  Kafka brokers for messages  none (landed files)
 ``spark.clickstack.landing``        landed events table         below the work folder
+``spark.clickstack.state``          lasting stream positions    none (each run starts anew)
 ==================================  ==========================  ========================
 """
 
