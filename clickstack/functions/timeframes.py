@@ -13,7 +13,6 @@ raw column reach the Parquet reader as pushed filters.
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
-from functools import lru_cache
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -125,30 +124,12 @@ def seconds_between(earlier: str | Column, later: str | Column) -> Column:
     return _floor_div(micros, 1_000_000).cast("bigint")
 
 
-@lru_cache(maxsize=64)
-def zone_names(tz: str) -> tuple[tuple[int, str], ...]:
-    """Short names of a zone by UTC offset in seconds, as used from 1970 to 2100."""
-    zone = ZoneInfo(tz)
-    names: dict[int, str] = {}
-    probe = datetime(1970, 1, 1, tzinfo=timezone.utc)
-    while probe.year < 2100:
-        local = probe.astimezone(zone)
-        offset = local.utcoffset()
-        names[int(offset.total_seconds())] = local.tzname() or tz
-        probe += timedelta(days=14)
-    return tuple(sorted(names.items()))
-
-
 def zone_short_name(ts: str | Column, tz: str) -> Column:
-    """The zone's short name (``UTC``, ``CST``, ``EDT`` ...) in effect at each instant."""
-    names = zone_names(tz)
-    if len(names) == 1:
-        return F.lit(names[0][1])
-    offset = ((local_wall_micros(ts, tz) - F.unix_micros(col_of(ts))) / F.lit(1_000_000)).cast("int")
-    expr = None
-    for seconds, name in names:
-        expr = (F.when(offset == seconds, F.lit(name)) if expr is None else expr.when(offset == seconds, F.lit(name)))
-    return expr.otherwise(F.lit(None).cast("string"))
+    """The zone's short name (``UTC``, ``CST``, ``EDT`` ...) in effect at each instant.
+
+    Written through the CSV formatter, which takes a zone of its own, so the session's zone plays no part.
+    """
+    return F.to_csv(F.struct(col_of(ts)), {"timestampFormat": "z", "timeZone": tz})
 
 
 def day_text(ts: str | Column, tz: str) -> Column:

@@ -6,12 +6,15 @@ report of the run, and the slices it replaces, agree on "today" and
 once, when the parameters are built, for scheduled production runs.
 
 The table-folder entry points (:mod:`clickstack.runs`) take their parameters
-from session settings, falling back to the defaults below:
+from session settings, then from environment variables of the same name
+(``spark.clickstack.asOf`` is ``CLICKSTACK_AS_OF``), then from the defaults below:
 
 ==================================  ==========================  ========================
 setting                             meaning                     default
 ==================================  ==========================  ========================
-``spark.clickstack.asOf``           run instant, ISO-8601/now   ``2026-12-15T12:00:00Z``
+``spark.clickstack.asOf``           run instant, ISO-8601/now   ``now``
+``spark.clickstack.windowStart``    start of a read window      start of yesterday
+``spark.clickstack.windowEnd``      end of it, not included     end of yesterday
 ``spark.clickstack.timeZone``       zone of calendar days       ``UTC``
 ``spark.clickstack.app``            app of the channel report   ``reader-app``
 ``spark.clickstack.shop``           shop label of shop reports  ``1001``
@@ -27,12 +30,14 @@ setting                             meaning                     default
 
 from __future__ import annotations
 
+import os
+import re
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-DEFAULT_AS_OF = "2026-12-15T12:00:00Z"
+DEFAULT_AS_OF = "now"
 DEFAULT_TZ = "UTC"
 DEFAULT_APP = "reader-app"
 DEFAULT_SHOP = "1001"
@@ -50,6 +55,12 @@ def parse_instant(text: str) -> datetime:
     return value.astimezone(timezone.utc)
 
 
+def setting(spark: SparkSession, name: str, default: str) -> str:
+    """``spark.clickstack.<name>`` of the session, else the environment variable, else the default."""
+    variable = "CLICKSTACK_" + re.sub(r"([A-Z])", r"_\1", name).upper()
+    return spark.conf.get(f"spark.clickstack.{name}", os.environ.get(variable, default))
+
+
 @dataclass(frozen=True)
 class RunParams:
     as_of: datetime
@@ -61,12 +72,11 @@ class RunParams:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "RunParams":
-        conf = spark.conf
         return cls(
-            as_of=parse_instant(conf.get("spark.clickstack.asOf", DEFAULT_AS_OF)),
-            tz=conf.get("spark.clickstack.timeZone", DEFAULT_TZ),
-            app=conf.get("spark.clickstack.app", DEFAULT_APP),
-            shop=conf.get("spark.clickstack.shop", DEFAULT_SHOP),
-            days=int(conf.get("spark.clickstack.days", str(DEFAULT_BACKFILL_DAYS))),
-            partitions=int(conf.get("spark.clickstack.partitions", str(DEFAULT_TOPIC_PARTITIONS))),
+            as_of=parse_instant(setting(spark, "asOf", DEFAULT_AS_OF)),
+            tz=setting(spark, "timeZone", DEFAULT_TZ),
+            app=setting(spark, "app", DEFAULT_APP),
+            shop=setting(spark, "shop", DEFAULT_SHOP),
+            days=int(setting(spark, "days", str(DEFAULT_BACKFILL_DAYS))),
+            partitions=int(setting(spark, "partitions", str(DEFAULT_TOPIC_PARTITIONS))),
         )

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clickstack.functions import timeframes as TF
 from clickstack.functions.documents import report_document
 from clickstack.operators import aggregates, filters, joins, segmentation
-from clickstack.params import RunParams, parse_instant
+from clickstack.params import RunParams, parse_instant, setting
 from clickstack.plans import behavior as B
 from clickstack.functions.routing import route_partition
-from clickstack.plans import baskets, jobs, quality, recommendations, sales, sql_views, text, visits
+from clickstack.plans import audits, baskets, jobs, quality, quarantine, recommendations, sales, sql_views, text, visits
 from clickstack.schemas import BEHAVIOR_COLUMNS, BEHAVIOR_SCHEMA, MESSAGE_SCHEMA, STORE_COLUMNS, TEXT_SCHEMA
 from clickstack.session import scratch_path, work_root
 from clickstack.sinks import files, snapshots
@@ -31,8 +31,6 @@ from clickstack.streaming import messages as M
 from clickstack.streaming import reports as SR
 from clickstack.streaming.changelog import summed_values
 
-DEFAULT_WINDOW_START = "2026-12-01T00:00:00Z"
-DEFAULT_WINDOW_END = "2026-12-02T00:00:00Z"
 ORDER_LINES_TABLE = "tbStockDetail"
 
 
@@ -41,9 +39,11 @@ def _params(spark: SparkSession) -> RunParams:
 
 
 def _window(spark: SparkSession) -> tuple[datetime, datetime]:
-    start = parse_instant(spark.conf.get("spark.clickstack.windowStart", DEFAULT_WINDOW_START))
-    end = parse_instant(spark.conf.get("spark.clickstack.windowEnd", DEFAULT_WINDOW_END))
-    return start, end
+    """The half-open window of a windowed read: as set, else yesterday."""
+    p = _params(spark)
+    start, end = TF.day_window(TF.yesterday(p.as_of, p.tz), p.tz)
+    return (parse_instant(setting(spark, "windowStart", start.isoformat())),
+            parse_instant(setting(spark, "windowEnd", end.isoformat())))
 
 
 def _events(spark: SparkSession, folder: str, days: tuple[date, date] | None = None) -> DataFrame:
@@ -148,6 +148,22 @@ def remove_client_retries(spark: SparkSession, folder: str) -> DataFrame:
     return quality.remove_client_retries(_events(spark, folder), scratch_path(spark, "events-once"))
 
 
+def report_store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored channel reports of all apps and days compared with the events as they are now."""
+    return audits.report_store_audit(_events(spark, folder), tables.behavior_statistics(spark, folder), _params(spark).tz)
+
+
+def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without a usable time and access hits without a route, set aside from the clean rest."""
+    return quarantine.quarantine_bad_records(tables.behavior_docs(spark, folder), tables.access_hits(spark, folder),
+                                             scratch_path(spark, "quarantine"))
+
+
+def order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales orders whose headers or lines distort the totals per location, and by how much."""
+    return audits.order_audit(tables.order_headers(spark, folder), tables.order_lines(spark, folder))
+
+
 # --- filters and per-row expressions -----------------------------------------------------------
 
 

@@ -16,7 +16,11 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 def spark():
     from clickstack.session import local_session
 
-    session = local_session(cores=8)
+    session = local_session(cores=8, extra={
+        "spark.clickstack.asOf": "2026-12-15T12:00:00Z",
+        "spark.clickstack.windowStart": "2026-12-01T00:00:00Z",
+        "spark.clickstack.windowEnd": "2026-12-02T00:00:00Z",
+    })
     yield session
     session.stop()
 

@@ -38,6 +38,16 @@ def test_long_text_in_zones(spark):
     assert row.d == "2026-11-01 08:34:17"
 
 
+def test_zone_names_are_those_of_the_instant(spark):
+    # Moscow stood four hours ahead both in summer 2005, as summer time, and in 2012, as standard time.
+    names = [
+        _one(spark, datetime(year, 7, 1, tzinfo=timezone.utc)).select(
+            TF.zone_short_name("t", "Europe/Moscow"), TF.zone_short_name("t", "Asia/Dubai")).first()
+        for year in (2005, 2012, 2020)
+    ]
+    assert [tuple(r) for r in names] == [("MSD", "GST"), ("MSK", "GST"), ("MSK", "GST")]
+
+
 def test_time_text_does_not_depend_on_the_session_zone(spark):
     # New York skips 02:30 on this day.
     instant = TF.instant_lit(datetime(2026, 3, 8, 2, 30, tzinfo=timezone.utc))
