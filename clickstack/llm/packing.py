@@ -11,6 +11,10 @@ histogram whatever the number of documents:
 3. Actual lengths take the place of the rounded ones, which frees space.
 4. Small pieces go, longest first, where they leave the least space.
 
+What counts as small decides how well this goes: pieces of around a third and a half of a sequence
+combine well, evenly spread lengths are better placed one by one.  So a plan is made for each of a few limits, and the one
+with the fewest sequences is used.
+
 The plan is a list of runs: "the pieces number a to b of length L go to sequences
 s to s + b - a at offset o".  Documents then find their run by the number of
 their piece within its length.
@@ -229,6 +233,11 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 48, smal
     return bins
 
 
+def fewest_sequences(counts: dict[int, int], capacity: int, limits: tuple[float, ...] = (1 / 2, 1 / 4)) -> Bins:
+    """The plan with the fewest sequences among those for several limits of small pieces; the first of equal ones."""
+    return min((plan_sequences(counts, capacity, small=small) for small in limits), key=lambda bins: bins.opened)
+
+
 def substitute(bins: Bins, stretches: list[tuple[int, int, int]], members: list[list[int]]) -> list[tuple[int, int, int]]:
     """Gives every sequence of the stretches one actual piece of a group; stretches split where the length changes."""
     out = []
@@ -248,7 +257,7 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to a staged table of pieces with doc_id, piece and length (1 to ``capacity``)."""
     counts = {int(r.length): int(r.n) for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     by_length: dict[int, tuple[list[int], list[int], list[int]]] = {}
-    for length, number, first, offset, _ in plan_sequences(counts, capacity).runs:
+    for length, number, first, offset, _ in fewest_sequences(counts, capacity).runs:
         for into, value in zip(by_length.setdefault(length, ([], [], [])), (number, first, offset)):
             into.append(value)
 
