@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from hypothesis import given, settings
@@ -77,3 +78,13 @@ def test_tokens_with_line_key(spark):
     assert keyed.columns == ["line_key", "pos", "token"]
     assert keyed.count() == 5
     assert keyed.select("line_key").distinct().count() == 2
+
+
+def test_written_tokens_store_each_line_once(spark, tmp_path):
+    # Made-up lines of random tokens; 2 MB of text, which 66 tokens a line would repeat to 130 MB.
+    pick = random.Random(5)
+    lines = [" ".join(f"{pick.getrandbits(56):014x}" for _ in range(66)) for _ in range(2000)]
+    text.tokenize(_lines(spark, lines).coalesce(1)).select("line").write.parquet(str(tmp_path / "tokens"))
+    written = sum(f.stat().st_size for f in (tmp_path / "tokens").glob("*.parquet"))
+    assert written < 2 * sum(map(len, lines))
+    assert spark.read.parquet(str(tmp_path / "tokens")).count() == 66 * len(lines)
