@@ -109,6 +109,11 @@ def test_approx_uv_within_bounds(spark):
     assert abs(approx_daily[0].uv - 700) <= 70
 
 
+def test_sketches_of_few_visitors_hold_just_these(spark):
+    views = spark.range(40 * 300).selectExpr("'a' appName", "'1' eventType", "concat('u', id) userId", "concat('n', id % 300) newsId")
+    assert {r.uv for r in B.approx_product_uv(views, "1001").collect()} == {40}
+
+
 def test_channel_days_across_clock_change(spark):
     # Made-up events around the 2024-03-10 New York clock change (a 23-hour day).
     rows = [
