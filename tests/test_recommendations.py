@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
+
+import numpy as np
 
 from clickstack import runs
 from clickstack.plans import recommendations
@@ -33,3 +36,21 @@ def test_tastes_are_learned(spark):
     learned, popular = recommendations.hit_rates(events)
     assert learned > 0.5 > 3 * popular
     assert recommendations.article_recommendations(events.limit(0)).count() == 0
+
+
+def test_best_unread_articles_are_found_without_scoring_all(spark, monkeypatch):
+    # Made-up factors: few long ones, and many that are too short to matter to most visitors.
+    monkeypatch.setattr(recommendations, "LEADING", 16)
+    monkeypatch.setattr(recommendations, "TOGETHER", 100)
+    pick = np.random.default_rng(2)
+    users = pick.normal(size=(150, 4)).astype("f4")
+    items = (pick.normal(size=(400, 4)) * np.geomspace(1, 0.01, 400)[:, None]).astype("f4")
+    factors = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id int, features array<float>") for m in (users, items)]
+    read = {(u, int(i)) for u in range(150) for i in pick.integers(0, 400, 1 + 3 * (u % 50))}
+    rows = spark.createDataFrame([(u, i, 1.0) for u, i in read], "visitor int, article int, strength double")
+    found = recommendations.unread(SimpleNamespace(userFactors=factors[0], itemFactors=factors[1]), rows, 5).collect()
+    scores = users.astype("f8") @ items.T.astype("f8")
+    for u, i in read:
+        scores[u, i] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :5]
+    assert {(r.visitor, r.place, r.article) for r in found} == {(u, p + 1, int(best[u, p])) for u in range(150) for p in range(5)}
