@@ -3,7 +3,7 @@
 Texts with a bucket in common are candidates.  The most central text of each bucket
 meets all members of other classes, and a few more leaders follow.  A group of near copies has a text that most others were made from; once that one
 has led, the group is a single class, so it costs a few comparisons a member and not one a pair.
-Where no link may be lost, all pairs that are left between different classes are compared in the end.
+All pairs that are left between different classes are compared in the end, so no link is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def linked_classes(
     close: Callable,
     may_link: Callable[[Column, Column], Column],
     leaders: tuple[int, ...] = (1, 16),
-    exhaustive: bool = True,
+    shared: bool = False,
 ) -> DataFrame:
     """(id, class_id) for every id in ``entries`` that belongs to a class with a smaller id.
 
@@ -38,16 +38,16 @@ def linked_classes(
     structs, whether their texts can be linked at all; ``close`` decides on two texts, each as
     ``prepared`` returns it.
 
-    Each bucket has so many ``leaders`` in each round, those of earlier rounds included.  With ``exhaustive`` all remaining pairs follow.
-    Without it, two texts that link can stay apart if their common buckets hold more texts than there
-    are leaders, and neither they nor texts linked to them led one.
+    Each bucket has so many ``leaders`` in each round, those of earlier rounds included; all remaining pairs follow.
+    ``shared`` says that every bucket of ``entries`` holds several ids and an entry that opens.
     """
     traits = [c for c in entries.columns if c not in ("bucket", "rank", "id")]
     whole = F.struct("rank", "id", "class_id", *traits)
-    members = _mixed(staged(entries.withColumn("class_id", F.col("id")).select("bucket", whole.alias("m")), "entries"))
+    members = staged(entries.withColumn("class_id", F.col("id")).select("bucket", whole.alias("m")), "entries")
+    members = members if shared else _mixed(members)
     classes = entries.select("id", F.col("id").alias("class_id")).limit(0)
     checked = None
-    rounds = [*leaders, None] if exhaustive else [*leaders]
+    rounds = [*leaders, None]
     while rounds and not members.isEmpty():
         count = rounds.pop(0)
         led = None if count is None else staged(_first(members, count), "leaders")
@@ -106,7 +106,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, prepared: Callable, close: Cal
     """
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
     cut = pairs.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")))
-    leaders = cut.select("a", "part", F.col("a").alias("id"), F.lit(None).alias("x"), F.lit(None).alias("y")).distinct()
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    leaders = parts.select("a", part, F.col("a").alias("id"), F.lit(None).alias("x"), F.lit(None).alias("y"))
     wanted = cut.select("a", "part", F.col("b").alias("id"), "x", "y").union(leaders)
     rows = wanted.join(texts, "id").repartition("a", "part").sortWithinPartitions("a", "part", F.col("x").isNotNull())
 

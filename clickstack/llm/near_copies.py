@@ -161,7 +161,7 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, k: int = 2, count: in
     links connect.  Texts with the same words are always linked.  Null texts and texts without
     words are each a class of their own.  Of texts edited in scattered places to just above
     0.8, about 9 in 10 pairs share one of the sketches; at 0.87 and above practically all do.
-    A text of a large group is compared with the group's most central texts only, see ``linked_classes``.
+    All pairs that share one are compared, unless links already connect them.
     """
     return _classes(docs.select(F.col("doc_id").alias("id"), "text"), least, k, count, picked).toDF("doc_id", "class_id")
 
@@ -182,7 +182,7 @@ def _classes(docs: DataFrame, least: float, k: int, count: int, picked: int) ->
         apart = sum((F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(PLACES // 64)), F.lit(0))
         return (F.abs(a["size"] - b["size"]) <= most) & (apart <= most)
 
-    moves = linked_classes(entries, texts, bytes.split, lambda a, b: similarity(a, b, least) > 0, may_link, exhaustive=False)
+    moves = linked_classes(entries, texts, bytes.split, lambda a, b: similarity(a, b, least) > 0, may_link, shared=True)
     classes = owners.join(moves, "id", "left").select("high", "low", F.coalesce("class_id", "id").alias("class_id"))
     return worded.join(classes, ["high", "low"]).select("id", "class_id").union(
         rows.where("size = 0").select("id", F.col("id").alias("class_id")))

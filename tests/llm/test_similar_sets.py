@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickstack.llm import similar_sets
+from clickstack.llm.linking import linked_classes
 
 
 def ngrams(text: str | None, n: int) -> set:
@@ -49,3 +51,11 @@ def test_classes_equal_those_of_all_pairs(spark, n, percent):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_sets.similar_classes(docs).count() == 0
+
+
+def test_no_link_is_lost_in_a_large_bucket(spark):
+    # Made-up texts, all in one bucket: only the two that come last as leaders are close.
+    entries = spark.range(60).selectExpr("7L bucket", "id", "cast(id as double) rank", "true opens")
+    texts = spark.range(60).selectExpr("id", "encode(cast(id as string), 'UTF-8') text")
+    found = linked_classes(entries, texts, int, lambda a, b: a + b == 117, lambda a, b: F.lit(True), shared=True)
+    assert [(r.id, r.class_id) for r in found.collect()] == [(59, 58)]
