@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,8 @@ from clickstack.llm.word_codes import coded_words, mix, window_codes
 
 #: Places over which the words of a text are spread to bound how many words two texts do not share.
 PLACES = 1024
+#: Texts that are signed at a time.
+TOGETHER = 512
 
 
 def smallest(numbers, few: int):
@@ -130,21 +132,23 @@ def parities(codes):
 def signed(docs: DataFrame, k: int, count: int, picked: int) -> DataFrame:
     """id, number of words, a digest of the words, parities and sketches; texts without words have only id and size."""
 
-    def sign(batches: Iterator) -> Iterator:
-        for batch in batches:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
             rows = []
-            for id_, text in zip(batch["id"], batch["text"]):
-                data = (text or "").encode()
+            for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
+                data = (text.as_py() or "").encode()
                 words = data.split()
                 if words:
                     codes = coded_words(data)[1]
                     rows.append((id_, len(words), *word_digest(words), parities(codes), sketches(codes, k, count, picked)))
                 else:
                     rows.append((id_, 0, None, None, None, None))
-            yield pd.DataFrame(rows, columns=["id", "size", "high", "low", "odd", "sketches"])
+            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())] * 2
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "high", "low", "odd", "sketches"])
 
     schema = "id long, size long, high long, low long, odd array<long>, sketches array<long>"
-    return docs.select("id", "text").mapInPandas(sign, schema)
+    return docs.select("id", "text").mapInArrow(sign, schema)
 
 
 def word_digest(words: list[bytes]) -> tuple[int, int]:
