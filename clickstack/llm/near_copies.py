@@ -45,18 +45,23 @@ def smallest(numbers, few: int):
 FACTORS = mix(np.arange(1, 1025, dtype="u8"), np.arange(1, 1025, dtype="u8"), seed=3) | np.uint64(1)
 
 
+def labelled(codes):
+    """The codes, repeats labelled with the number of earlier ones."""
+    order = np.argsort(codes, kind="stable")
+    ranked = codes[order]
+    new = np.ones(len(codes), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    if new.all():
+        return codes
+    place = np.arange(len(codes))
+    times = np.empty(len(codes), "u8")
+    times[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    return np.where(times > 0, mix(codes, times), codes)
+
+
 def sketches(codes, k: int, count: int, picked: int):
     """``count`` order-preserving sketches of a text given as word codes, as signed 64-bit numbers."""
-    kmers = window_codes(codes, min(k, len(codes)))
-    order = np.argsort(kmers, kind="stable")
-    ranked = kmers[order]
-    new = np.ones(len(kmers), bool)
-    new[1:] = ranked[1:] != ranked[:-1]
-    if not new.all():  # label repeats with the number of earlier ones
-        place = np.arange(len(kmers))
-        times = np.empty(len(kmers), "u8")
-        times[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-        kmers = np.where(times > 0, mix(kmers, times), kmers)
+    kmers = labelled(window_codes(codes, min(k, len(codes))))
     few, rows = min(picked, len(kmers)), min(64, max(1, (1 << 20) // len(kmers)))
     sketch = FACTORS[:count].copy()
     for start in range(0, count, rows):
@@ -124,8 +129,9 @@ def parities(codes):
     """For each of PLACES places that words are spread over, whether an odd number of the text's words falls there.
 
     A word that only one of two texts has changes one bit, so texts with few such words differ in few bits.
+    Each repeat of a word has a place of its own; otherwise two more repeats would leave no trace.
     """
-    odd = np.bincount((codes % np.uint64(PLACES)).astype("i8"), minlength=PLACES) & 1
+    odd = np.bincount((labelled(codes) % np.uint64(PLACES)).astype("i8"), minlength=PLACES) & 1
     return np.packbits(odd.astype(bool)).view("i8")
 
 

@@ -89,6 +89,12 @@ def test_near_copies_of_a_large_group_stay_together(spark):
     assert found.select("class_id").distinct().count() == 1
 
 
+def test_texts_that_differ_in_repeats_alone_are_told_apart():
+    few, many = (word_codes.coded_words(("x " * n + "y z").encode())[1] for n in (20, 60))
+    differing = near_copies.parities(few) ^ near_copies.parities(many)
+    assert 30 < sum(int(part).bit_count() for part in differing.view("u8")) <= 40
+
+
 def test_similarity_equals_the_plain_alignment():
     pick = random.Random(1)
     for _ in range(200):
