@@ -95,6 +95,17 @@ def test_texts_that_differ_in_repeats_alone_are_told_apart():
     assert 30 < sum(int(part).bit_count() for part in differing.view("u8")) <= 40
 
 
+def test_sketches_are_dealt_out_once(spark, docs, monkeypatch):
+    written = {}
+    monkeypatch.setattr(near_copies, "staged", lambda df, name: written.setdefault(name, df) and staging.staged(df, name))
+    near_copies.near_copy_classes(docs)
+    shared = written["shared"]
+    shared.collect()
+    plan = shared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    dealt = [line for line in plan.splitlines() if re.search(r"\+- Exchange hashpartitioning\((id|bucket)", line)]
+    assert len(dealt) == 1
+
+
 def test_similarity_equals_the_plain_alignment():
     pick = random.Random(1)
     for _ in range(200):
