@@ -34,7 +34,7 @@ def linked_classes(
 
     ``entries`` has bucket, id, rank (small for texts that many others resemble; the same in
     all entries of an id), opens (of two entries that link, one at least must have it true) and
-    traits of the entry; ``texts`` has id and text.  ``may_link`` tells from two entries, given as
+    traits of the entry; ``texts`` has id and text, of other documents too.  ``may_link`` tells from two entries, given as
     structs, whether their texts can be linked at all; ``close`` decides on two texts, each as
     ``prepared`` returns it.
 
@@ -45,6 +45,8 @@ def linked_classes(
     whole = F.struct("rank", "id", "class_id", *traits)
     members = staged(entries.withColumn("class_id", F.col("id")).select("bucket", whole.alias("m")), "entries")
     members = members if shared else _mixed(members)
+    candidates = members.select("m.id").distinct().hint("merge")  # they grow with the corpus, so they are never broadcast
+    texts = staged(texts.join(candidates, "id", "left_semi"), "candidate-texts")
     classes = entries.select("id", F.col("id").alias("class_id")).limit(0)
     checked = None
     rounds = [*leaders, None]

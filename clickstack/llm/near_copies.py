@@ -184,8 +184,7 @@ def _classes(docs: DataFrame, least: float, k: int, count: int, picked: int) ->
         F.min("id").alias("id"), F.min_by(F.struct("odd", "sketches"), "id").alias("s")).select(
         "high", "low", "size", "id", "s.*"), "distinct-texts")
     entries = staged(_entries(owners), "shared-sketches")
-    candidates = entries.select("id").distinct().hint("merge")  # they grow with the corpus, so they are never broadcast
-    texts = staged(docs.select("id", F.encode("text", "UTF-8").alias("text")).join(candidates, "id", "left_semi"), "candidate-texts")
+    texts = docs.select("id", F.encode("text", "UTF-8").alias("text"))
 
     def may_link(a: Column, b: Column) -> Column:
         most = (1 - least) / (1 + least) * (a["size"] + b["size"]) + 1e-6  # words that only one of the texts may have

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,25 +120,39 @@ def _counted(messages: pa.Table) -> pa.Table:
     return pa.table([messages["bucket"], messages["block"], pa.array([p.tobytes() for p in parts], pa.binary())], ANSWER)
 
 
-def prefix_entries(texts: DataFrame, n: int, percent: int, block_bytes: int, bucket_words: int) -> DataFrame:
+def _among(table: pa.Table, ids: pa.Table) -> pa.Table:
+    """The rows of a table whose id is one of ``ids``."""
+    return table.filter(pc.is_in(table["id"], ids["id"].combine_chunks(), skip_nulls=True))
+
+
+def prefix_entries(
+    texts: DataFrame, wanted: DataFrame, n: int, percent: int, block_bytes: int, bucket_words: int
+) -> DataFrame:
     """(bucket, id, rank, opens, size, place, suffix) for each n-gram in the prefix of a text that another text has too.
 
+    Only the texts whose ``id`` is in ``wanted`` count.  They are picked out within each block, which spares a join that moves every text.
     ``bucket`` is the n-gram's code, ``place`` its 0-based place in the text's set, ``suffix`` how many of the n-grams behind it fall
     in each range of codes, and ``rank`` the share of n-grams that only this text has.  ``opens`` marks the shorter prefix that
     suffices for the smaller of two sets.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, buckets = max(16, size // block_bytes), max(16, size // 6 // bucket_words)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
+    dealt = texts.select("id", "text", block).groupBy("block")
+    picked = wanted.select("id", block)
 
-    def send(table: pa.Table) -> pa.Table:
+    def send(table: pa.Table, ids: pa.Table) -> pa.Table:
+        table = _among(table, ids)
+        if not table.num_rows:
+            return MESSAGE.empty_table()
         codes, counts = np.unique(ngram_sets(_texts(table["text"]), n)[1], return_counts=True)
         packed, counts = as_bytes(codes)[:, :SENT], np.minimum(counts, 65535).astype("<u2")
         block = table["block"][0].as_py()
         rows = [(b, block, packed[s:e].tobytes(), counts[s:e].tobytes()) for b, s, e in ranges(codes, buckets)]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), MESSAGE.types)], MESSAGE)
 
-    def select(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def select(table: pa.Table, notes: pa.Table) -> pa.Table:
+        table, answers = _among(table, notes), notes.filter(notes["bucket"].is_valid())
         if not table.num_rows:
             return ENTRY.empty_table()
         owner, code = ngram_sets(_texts(table["text"]), n)
@@ -165,9 +180,10 @@ def prefix_entries(texts: DataFrame, n: int, percent: int, block_bytes: int, buc
             pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * RANGES, pa.int32()), pa.array(suffix.ravel())),
         ], ENTRY)
 
-    messages = dealt.groupBy("block").applyInArrow(send, "bucket int, block long, codes binary, counts binary")
+    messages = dealt.cogroup(picked.groupBy("block")).applyInArrow(send, "bucket int, block long, codes binary, counts binary")
     answers = staged(messages.groupBy("bucket").applyInArrow(_counted, "bucket int, block long, classes binary"), "frequencies")
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    notes = answers.unionByName(picked, allowMissingColumns=True)
+    return dealt.cogroup(notes.groupBy("block")).applyInArrow(
         select, "bucket long, id long, rank double, opens boolean, size int, place int, suffix array<int>")
 
 
@@ -201,9 +217,7 @@ def similar_classes(
     sets = staged(set_sizes(docs, n), "sets")
     filled = sets.where("n_shingles > 0")
     distinct = staged(filled.groupBy("high", "low").agg(F.min("doc_id").alias("id")), "distinct-sets")
-    texts = staged(
-        docs.select(F.col("doc_id").alias("id"), F.encode("text", "UTF-8").alias("text"))
-        .join(distinct.select("id").hint("merge"), "id", "left_semi"), "texts")
+    texts = docs.select(F.col("doc_id").alias("id"), F.encode("text", "UTF-8").alias("text"))
 
     def ngrams(text: bytes):
         return ngram_sets([text], n)[1]
@@ -213,7 +227,7 @@ def similar_classes(
         return 100 * common >= percent * (len(a) + len(b) - common)
 
     moves = linked_classes(
-        prefix_entries(texts, n, percent, block_bytes, bucket_words), texts, ngrams, close, enough_in_common(percent))
+        prefix_entries(texts, distinct, n, percent, block_bytes, bucket_words), texts, ngrams, close, enough_in_common(percent))
     classes = distinct.join(moves, "id", "left").select(
         "high", "low", F.coalesce("class_id", "id").alias("component_id"))
     return filled.join(classes, ["high", "low"]).select("doc_id", "n_shingles", "component_id").union(

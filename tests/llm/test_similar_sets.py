@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clickstack.llm import similar_sets
+from clickstack.llm import linking, similar_sets, staging
 from clickstack.llm.linking import linked_classes
 
 
@@ -48,6 +48,21 @@ def test_classes_equal_those_of_all_pairs(spark, n, percent):
     assert found == {i: (len(ngrams(t, n)), expected[i]) for i, t in enumerate(texts)}
 
 
+def test_only_texts_that_may_have_a_partner_are_written(spark, monkeypatch):
+    texts = [" ".join(f"w{i}-{j}" for j in range(30)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id long, text string")
+    written = []
+
+    def staged(df, name):
+        written.append(staging.staged(df, name))
+        return written[-1]
+
+    monkeypatch.setattr(similar_sets, "staged", staged)
+    monkeypatch.setattr(linking, "staged", staged)
+    assert similar_sets.similar_classes(docs).where("component_id != doc_id").count() == 1
+    assert sum(df.count() for df in written if "text" in df.columns) == 2
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_sets.similar_classes(docs).count() == 0
