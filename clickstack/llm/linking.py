@@ -94,10 +94,9 @@ def _all_pairs(members: DataFrame) -> DataFrame:
     """Pairs (a, b) of a bucket's members that one entry opens, without those within its largest class; a has the smaller rank."""
     sizes = members.groupBy("bucket", F.col("m.class_id").alias("class_id")).agg(F.count("*").alias("n"))
     main = sizes.groupBy("bucket").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("main"))
-    tagged = members.join(main, "bucket").select("bucket", "m", (F.col("m.class_id") == F.col("main")).alias("is_main"))
-    opening = tagged.where("m.opens").select("bucket", F.col("m").alias("o"), F.col("is_main").alias("o_is_main"))
-    met = opening.where("not o_is_main").join(tagged, "bucket").unionByName(
-        opening.where("o_is_main").join(tagged.where("not is_main"), "bucket"))
+    is_main = (members["bucket"] == main["bucket"]) & (members["m.class_id"] == main["main"])
+    others = members.join(main, is_main, "left_anti").withColumnRenamed("m", "o")
+    met = others.join(members, "bucket").where("(o.opens or m.opens) and o.class_id != m.class_id")
     return met.select(F.least("o", "m").alias("a"), F.greatest("o", "m").alias("b"))
 
 

@@ -15,6 +15,7 @@ import corpus_pipeline
 from clickstack.llm import (
     exact_copies,
     language_id,
+    linking,
     main_text,
     mixing,
     near_copies,
@@ -89,6 +90,13 @@ def test_near_copies_of_a_large_group_stay_together(spark):
     assert found.select("class_id").distinct().count() == 1
 
 
+def test_texts_outside_the_largest_class_meet_each_member_once(spark):
+    rows = [(1, (0.0, i, class_id, True)) for i, class_id in ((1, 1), (2, 1), (3, 1), (4, 4))]
+    members = spark.createDataFrame(rows, "bucket long, m struct<rank: double, id: long, class_id: long, opens: boolean>")
+    pairs = linking._all_pairs(members).select("a.id", "b.id").collect()
+    assert sorted(map(tuple, pairs)) == [(1, 4), (2, 4), (3, 4)]
+
+
 def test_texts_that_differ_in_repeats_alone_are_told_apart():
     few, many = (word_codes.coded_words(("x " * n + "y z").encode())[1] for n in (20, 60))
     differing = near_copies.parities(few) ^ near_copies.parities(many)
