@@ -22,9 +22,12 @@ their piece within its length.
 
 from __future__ import annotations
 
+import json
+import os
+import re
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -39,10 +42,16 @@ from clickstack.llm.numbering import numbered
 from clickstack.llm.staging import staged
 
 #: Most chunks whose ids a task remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
+#: Characters of text whose new chunks are learned at a time.
+TOGETHER = 1 << 17
 #: Words that are encoded as one text.
 LINE = 500
 PUNCTUATION = ".,;:!?%*#$&)(-"
+#: Punctuation between a letter and a space.  In lower case, İ ends with a mark that counts as punctuation.
+FINAL = re.compile(r"[.,;:!?](?<=[^\W\d_İ].)[.,;:!?]*(?= )")
+#: Words that no step before the merging of letters changes or takes apart.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 
 class ChunkIds:
@@ -51,60 +60,100 @@ class ChunkIds:
     For tokenizers that split at white space and between letters and punctuation,
     and that ignore case.  Each chunk is then encoded once, and chunks that differ
     in the case of A-Z or in final punctuation share the work.  New words are encoded
-    many at a time and told apart by the tokens that end a word.
+    many at a time and told apart by the tokens that end a word.  Plain lower-case words
+    go to the same tokenizer without its normalizer and its search for word limits.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.of_words = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None}))
+        by_bytes = [ByteLevel(add_prefix_space=False, use_regex=False)] * ('"ByteLevel"' in tokenizer_json)
+        self.of_words.pre_tokenizer = Sequence([WhitespaceSplit(), *by_bytes])
         vocabulary = self.tokenizer.get_vocab()
         #: By token id, whether the token ends a word.
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def of_text(self, text: str) -> bytes:
-        chunks = text.replace("\n", " ").split(" ")
-        distinct = set(chunks)
+        return next(self.of_texts([text]))
+
+    def of_texts(self, texts: Iterable[str]) -> Iterator[bytes]:
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(chunks_of(text))
+            size += len(text)
+            if size > TOGETHER:
+                yield from self.of_chunks(waiting)
+                waiting, size = [], 0
+        yield from self.of_chunks(waiting)
+
+    def of_chunks(self, texts: list[list[str]]) -> list[bytes]:
+        distinct = set().union(*texts)
         new = distinct.difference(self.known)
         if new:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
                 new = distinct
             self.learn(new)
-        return b"".join(map(self.known.__getitem__, chunks))
+        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
 
     def learn(self, chunks: set[str]) -> None:
+        plain = list(filter(PLAIN.fullmatch, chunks))
+        self.encode_words(self.of_words, plain)
         parts = {}
-        for chunk in chunks:
+        for chunk in chunks.difference(plain):
             stem = chunk.rstrip(PUNCTUATION)
-            if not stem[-1:].isalpha():
+            if not stem[-1:].isalpha() or stem[-1] == "İ":
                 stem = chunk
             parts[chunk] = (stem.lower() if stem.isascii() and "<" not in stem else stem, chunk[len(stem) :])
         known = self.known
-        self.encode({part for pair in parts.values() for part in pair if part not in known})
+        new = {part for pair in parts.values() for part in pair if part not in known}
+        words = [c for c in new if c.isalpha()]
+        self.encode_words(self.tokenizer, words)
+        self.encode(list(new.difference(words)))
         for chunk, (stem, end) in parts.items():
             known[chunk] = known[stem] + known[end]
 
-    def encode(self, chunks: set[str]) -> None:
-        words = [c for c in chunks if c.isalpha()]
+    def encode_words(self, tokenizer, words: list[str]) -> None:
         lines = [words[i : i + LINE] for i in range(0, len(words), LINE)]
-        rest = [c for c in chunks if not c.isalpha()]
-        for line, encoded in zip(lines, self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+        for line, encoded in zip(lines, tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
             ids = np.array(encoded.ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) != len(line):  # a word of letters that the tokenizer takes apart
-                rest += line
+                self.encode(line)
                 continue
             packed, at = ids.tobytes(), 0
             for word, end in zip(line, (4 * ends).tolist()):
                 self.known[word] = packed[at:end]
                 at = end
-        for chunk, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+
+    def encode(self, chunks: list[str]) -> None:
+        for chunk, encoded in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
             self.known[chunk] = np.array(encoded.ids, "<u4").tobytes()
 
 
+def chunks_of(text: str) -> list[str]:
+    """Parts of a text that can be encoded one by one."""
+    text = text.replace("\n", " ")
+    if "<" not in text and is_latin(text):
+        text = text.lower()
+    return FINAL.sub(r" \g<0>", text).split(" ")
+
+
+def is_latin(text: str) -> bool:
+    """Whether all characters are below U+0100, where lower case does not depend on what stands nearby."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 @lru_cache(maxsize=1)
 def chunk_ids(tokenizer_json: str) -> ChunkIds:
     """The chunks known so far, shared by the tasks that one Python worker runs."""
@@ -122,8 +171,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = known.of_text(text.as_py() or "") + end
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), known.of_texts(texts)):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     more = (np.frombuffer(part, "<u4").astype("i4"),) if with_ids else ()

@@ -205,11 +205,19 @@ def test_chunks_encode_like_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         content = file.read()
     known, tokenizer = packing.ChunkIds(content), Tokenizer.from_str(content)
-    for text in ("İstanbul ΣΑΣ, <|endoftext|> it's I'M.", "a b\tc\r\nd\x1ce don't... 12,5% ½ x!?(", "A1. 'S. x's,", "İ é 北京 ß ǅabc ŉ plain words", ""):
+    for text in ("İstanbul ΣΑΣ, <|endoftext|> it's I'M.", "a b\tc\r\nd\x1ce don't... 12,5% ½ x!?(", "A1. 'S. x's,", "İ é 北京 ß ǅabc ŉ plain words", "",
+                 "wordİ; É, H\u0331. ÀÉ?! a_. 1. ÷. x"):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert known.of_text(text) == b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_case_and_final_punctuation_share_a_chunk():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        known = packing.ChunkIds(file.read())
+    known.of_text("Été, ÉTÉ! été. été")
+    assert [chunk for chunk in known.known if "t" in chunk.lower()] == ["été"]
+
+
 def test_word_codes_tell_words_apart():
     for text in ("", " \t\n", "a", " ab ba  é\x0be\u0301 ab\r\naab aba \x1c ab", "x" * 5000 + " x " + "x" * 4999):
         words = [m[0] for m in WORD.finditer(text)]
