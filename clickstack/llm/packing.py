@@ -41,8 +41,8 @@ from pyspark.sql import functions as F
 from clickstack.llm.numbering import numbered
 from clickstack.llm.staging import staged
 
-#: Most chunks whose ids a task remembers.
-REMEMBERED = 400_000
+#: Most chunks whose ids a task remembers, and most that it leaves to the next one.
+REMEMBERED, LEFT = 400_000, 50_000
 #: Characters of text whose new chunks are learned at a time.
 TOGETHER = 1 << 17
 #: Words that are encoded as one text.
@@ -102,6 +102,11 @@ class ChunkIds:
             self.learn(new)
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
 
+    def rest(self) -> None:
+        """Frees the memory of many chunks, as the process may go on with other work."""
+        if len(self.known) > LEFT:
+            self.known.clear()
+
     def learn(self, chunks: set[str]) -> None:
         plain = list(filter(PLAIN.fullmatch, chunks))
         self.encode_words(self.of_words, plain)
@@ -182,6 +187,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             columns = zip(*rows) if rows else [[]] * (5 + with_ids)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names[: 5 + with_ids])
+        known.rest()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select("doc_id", "text").mapInArrow(pieces, schema)

@@ -218,6 +218,15 @@ def test_case_and_final_punctuation_share_a_chunk():
     assert [chunk for chunk in known.known if "t" in chunk.lower()] == ["été"]
 
 
+def test_tokenizing_leaves_little_memory_behind(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        known = packing.ChunkIds(file.read())
+    monkeypatch.setattr(packing, "LEFT", 2)
+    before = known.of_text("one two three")
+    known.rest()
+    assert not known.known and known.of_text("one two three") == before
+
+
 def test_word_codes_tell_words_apart():
     for text in ("", " \t\n", "a", " ab ba  é\x0be\u0301 ab\r\naab aba \x1c ab", "x" * 5000 + " x " + "x" * 4999):
         words = [m[0] for m in WORD.finditer(text)]
