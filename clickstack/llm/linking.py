@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickstack.llm.components import components, moved
 from clickstack.llm.staging import staged
@@ -36,18 +37,19 @@ def linked_classes(
     all entries of an id), opens (of two entries that link, one at least must have it true) and
     traits of the entry; ``texts`` has id and text, of other documents too.  ``may_link`` tells from two entries, given as
     structs, whether their texts can be linked at all; ``close`` decides on two texts, each as
-    ``prepared`` returns it.
+    ``prepared`` returns it.  Where all entries of an id have the same traits, they can be one row whose bucket is the
+    list of all its buckets; a text that changes its class then does so once and not in every bucket.
 
     Each bucket has so many ``leaders`` in each round, those of earlier rounds included; all remaining pairs follow.
     ``shared`` says that every bucket of ``entries`` holds several ids and an entry that opens.
     """
-    traits = [c for c in entries.columns if c not in ("bucket", "rank", "id")]
-    whole = F.struct("rank", "id", "class_id", *traits)
-    members = staged(entries.withColumn("class_id", F.col("id")).select("bucket", whole.alias("m")), "entries")
+    listed = isinstance(entries.schema["bucket"].dataType, ArrayType)
+    rows = entries.withColumn("class_id", F.col("id"))
+    members = staged(_members(rows), "entries")
     members = members if shared else _mixed(members)
     candidates = members.select("m.id").distinct().hint("merge")  # they grow with the corpus, so they are never broadcast
     texts = staged(texts.join(candidates, "id", "left_semi"), "candidate-texts")
-    classes = entries.select("id", F.col("id").alias("class_id")).limit(0)
+    classes = rows.select("id", "class_id").limit(0)
     checked = None
     rounds = [*leaders, None]
     while rounds and not members.isEmpty():
@@ -64,11 +66,20 @@ def linked_classes(
         classes = moved(classes, moves.toDF("old", "new"), "class_id").union(moves)
         if rounds:
             checked = pairs.select("a", "b") if checked is None else checked.union(pairs.select("a", "b"))
-            flat = moved(members.select("bucket", "m.*"), moves.toDF("old", "new"), "class_id")
-            members = _mixed(staged(flat.select("bucket", whole.alias("m")), "bucket-members"))
+            rows = rows if listed else members.select("bucket", "m.*")
+            rows = staged(moved(rows, moves.toDF("old", "new"), "class_id"), "moved-entries")
+            members = _mixed(_members(rows))
     return staged(classes, "classes")
 
 
+def _members(rows: DataFrame) -> DataFrame:
+    """(bucket, m) for every bucket of every row; m holds the other columns and is ordered by rank."""
+    traits = [c for c in rows.columns if c not in ("bucket", "rank", "id", "class_id")]
+    listed = isinstance(rows.schema["bucket"].dataType, ArrayType)
+    bucket = F.explode("bucket").alias("bucket") if listed else F.col("bucket")
+    return rows.select(bucket, F.struct("rank", "id", "class_id", *traits).alias("m"))
+
+
 def _first(members: DataFrame, count: int) -> DataFrame:
     """The ``count`` most central members of each bucket."""
     if count == 1:

@@ -198,15 +198,18 @@ def _classes(docs: DataFrame, least: float, k: int, count: int, picked: int) ->
 
 
 def _entries(owners: DataFrame) -> DataFrame:
-    """The sketches that several texts share, of those with the same texts only one; a text in many large buckets has a small rank."""
+    """The texts that share sketches, each with the list of those; of sketches with the same texts only one is kept.
+
+    A text in many large buckets has a small rank.
+    """
     every = owners.select("id", F.explode(F.array_distinct("sketches")).alias("bucket")).where("bucket is not null")
     all_ = every.repartition("bucket")  # dealt out once, both for counting and for the join
     buckets = all_.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("id").alias("first"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"))
     kept = buckets.where("n > 1").groupBy("n", "first", "sum").agg(F.min("bucket").alias("bucket"), F.count("*").alias("times"))
     shared = staged(all_.join(kept.select("bucket", (F.col("n") * F.col("times")).alias("met")), "bucket"), "shared")
-    ranks = shared.groupBy("id").agg((-F.sum("met")).cast("double").alias("rank"))
-    return shared.join(ranks, "id").join(owners.select("id", "size", "odd"), "id").select(
+    listed = shared.groupBy("id").agg(F.collect_list("bucket").alias("bucket"), (-F.sum("met")).cast("double").alias("rank"))
+    return listed.join(owners.select("id", "size", "odd"), "id").select(
         "bucket", "id", "rank", F.lit(True).alias("opens"), "size", "odd")
 
 

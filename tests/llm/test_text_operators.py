@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickstack.llm import (
+    components,
     exact_copies,
     language_id,
     linking,
@@ -90,6 +91,21 @@ def test_near_copies_of_a_large_group_stay_together(spark):
     assert found.select("class_id").distinct().count() == 1
 
 
+def test_a_text_in_many_buckets_changes_its_class_once(spark, monkeypatch):
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*base[:i], f"new{i}", *base[i + 1 :]]) for i in range(0, 200, 5)]
+    joined = []
+
+    def moved(df, moves, column):
+        joined.append(df.count())
+        return components.moved(df, moves, column)
+
+    monkeypatch.setattr(linking, "moved", moved)
+    found = near_copies.near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.class_id for r in found.collect()} == {0}
+    assert 0 < max(joined) <= len(texts)
+
+
 def test_texts_outside_the_largest_class_meet_each_member_once(spark):
     rows = [(1, (0.0, i, class_id, True)) for i, class_id in ((1, 1), (2, 1), (3, 1), (4, 4))]
     members = spark.createDataFrame(rows, "bucket long, m struct<rank: double, id: long, class_id: long, opens: boolean>")
